@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,15 +15,22 @@ from crunchtime.config import DEFAULT_CONFIG, SLOT_BY_PREFIX, ScoringConfig
 WEIGHT_TYPE = "decimal(9,3)"
 
 
-def label_weight(label: Column, cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
-    """Weight of a label, matched exactly; 0 for 'Other' and unknown labels."""
+@functools.lru_cache(maxsize=16)
+def _weight_map(jvm_id: int, weights: tuple) -> Column:
     pairs = []
-    for name, value in cfg.weights.items():
-        pairs.extend([F.lit(name), F.lit(str(value)).cast(WEIGHT_TYPE)])
+    for name, value in weights:
+        pairs.extend([F.lit(name), F.lit(value).cast(WEIGHT_TYPE)])
+    return F.create_map(*pairs)
+
+
+def label_weight(label: Column, cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
+    """Weight of a label, matched exactly; 0 for 'Other' and unknown labels.
+    The literal map is built once per JVM and weight table."""
     zero = F.lit("0").cast(WEIGHT_TYPE)
-    if not pairs:
+    if not cfg.weights:
         return zero
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), label), zero)
+    weights = tuple(sorted((name, str(value)) for name, value in cfg.weights.items()))
+    return F.coalesce(F.try_element_at(_weight_map(id(SparkContext._gateway), weights), label), zero)
 
 
 def credited_slot(label: Column) -> Column:

@@ -8,6 +8,10 @@ type is null, or on which no rule fires, is labelled 'Other'.
 "Late" means 1 to 10 seconds left; the late form of a label appends
 ' (Last 10 Seconds)'. Shots also have a clutch-margin form,
 ' (Clutch Margin)', for late shots in a tight score.
+
+The rules read keyword flags that the caller computes once per row (see
+`keyword_flag_columns`), so each description is searched once per keyword
+however many rules use it.
 """
 
 from __future__ import annotations
@@ -20,21 +24,49 @@ from pyspark.sql import functions as F
 from crunchtime.config import CLUTCH_SUFFIX, LATE_SUFFIX, OTHER_LABEL
 from crunchtime.functions import keywords as K
 
+# Names of the per-row flag columns the rules read.
+FLAG_COLUMNS = {
+    "three": "_F_THREE",
+    "two": "_F_TWO",
+    "missed": "_F_MISSED",
+    "free_throw": "_F_FREE_THROW",
+    "rebound": "_F_REBOUND",
+    "turnover": "_F_TURNOVER",
+    "assist": "_F_ASSIST",
+    "steal": "_F_STEAL",
+    "block": "_F_BLOCK",
+}
+
+
+def keyword_flag_columns(home: Column, visitor: Column) -> dict[str, Column]:
+    """The flag columns, from the descriptions as delivered (null allowed)."""
+    home_upper, visitor_upper = F.upper(home), F.upper(visitor)
+    tests = {
+        "three": K.is_three_pointer,
+        "two": K.is_two_pointer,
+        "missed": K.is_missed,
+        "free_throw": K.is_free_throw,
+        "rebound": K.is_rebound,
+        "turnover": K.is_turnover,
+        "assist": K.is_assist,
+        "steal": K.is_steal,
+        "block": K.is_block,
+    }
+    return {FLAG_COLUMNS[name]: test(home_upper, visitor_upper) for name, test in tests.items()}
+
 
 @dataclass(frozen=True)
 class PlayColumns:
     """The columns the label rules read.
 
-    home_upper, visitor_upper: upper-cased descriptions (null allowed).
-    home_raw: the home description as delivered, before nulls became empty
-        text; only the side-aware shot rule reads it.
-    late: boolean, never null. margin: filled score margin, home minus visitor.
+    flags: keyword flags by name (see FLAG_COLUMNS); home_raw: the home
+    description as delivered, read only by the side-aware shot rule;
+    late: boolean, never null; margin: filled margin, home minus visitor.
     """
 
     msg_type: Column
     action_type: Column
-    home_upper: Column
-    visitor_upper: Column
+    flags: dict
     home_raw: Column
     late: Column
     margin: Column
@@ -42,6 +74,11 @@ class PlayColumns:
     name2: Column
     name3: Column
 
+    @classmethod
+    def from_flag_columns(cls, msg_type, action_type, home_raw, late, margin, name1, name2, name3):
+        flags = {name: F.col(column) for name, column in FLAG_COLUMNS.items()}
+        return cls(msg_type, action_type, flags, home_raw, late, margin, name1, name2, name3)
+
 
 def late_form(label: str, late: Column) -> Column:
     return F.when(late, F.lit(label + LATE_SUFFIX)).otherwise(F.lit(label))
@@ -57,25 +94,23 @@ def _any_name(p: PlayColumns) -> Column:
 
 
 def label_assist(p: PlayColumns) -> Column:
-    return _gated(p, K.is_assist(p.home_upper, p.visitor_upper), late_form("Assist", p.late))
+    return _gated(p, p.flags["assist"], late_form("Assist", p.late))
 
 
 def label_steal(p: PlayColumns) -> Column:
-    return _gated(p, K.is_steal(p.home_upper, p.visitor_upper), late_form("STEAL", p.late))
+    return _gated(p, p.flags["steal"], late_form("STEAL", p.late))
 
 
 def label_block(p: PlayColumns) -> Column:
-    return _gated(p, K.is_block(p.home_upper, p.visitor_upper), late_form("BLOCK", p.late))
+    return _gated(p, p.flags["block"], late_form("BLOCK", p.late))
 
 
 def label_turnover(p: PlayColumns) -> Column:
-    fires = K.is_turnover(p.home_upper, p.visitor_upper) & _any_name(p)
-    return _gated(p, fires, late_form("Turnover", p.late))
+    return _gated(p, p.flags["turnover"] & _any_name(p), late_form("Turnover", p.late))
 
 
 def label_rebound(p: PlayColumns) -> Column:
-    fires = K.is_rebound(p.home_upper, p.visitor_upper) & _any_name(p)
-    return _gated(p, fires, late_form("Rebound", p.late))
+    return _gated(p, p.flags["rebound"] & _any_name(p), late_form("Rebound", p.late))
 
 
 def _shot_label(p: PlayColumns, points: int, side_aware: bool) -> Column:
@@ -85,7 +120,8 @@ def _shot_label(p: PlayColumns, points: int, side_aware: bool) -> Column:
     late form. A make is in the clutch tier when late and the shooter's side
     trailed or was level by at most `points`. Without side_aware every shot is
     taken as a home shot (-points <= margin <= 0); with it a play without a
-    home description is a visitor shot (0 <= margin <= points).
+    home description is a visitor shot (0 <= margin <= points). A null margin
+    is never in the clutch tier.
     """
     m = p.margin
     base_made = f"Made {points}-Point Shot"
@@ -93,8 +129,7 @@ def _shot_label(p: PlayColumns, points: int, side_aware: bool) -> Column:
     missed_clutch = p.late & m.between(-points, points)
     home_clutch = m.between(-points, 0)
     if side_aware:
-        visitor_clutch = m.between(0, points)
-        made_clutch = p.late & F.when(p.home_raw.isNotNull(), home_clutch).otherwise(visitor_clutch)
+        made_clutch = p.late & F.when(p.home_raw.isNotNull(), home_clutch).otherwise(m.between(0, points))
     else:
         made_clutch = p.late & home_clutch
     missed = F.when(F.coalesce(missed_clutch, F.lit(False)), F.lit(base_missed + CLUTCH_SUFFIX)).otherwise(
@@ -103,27 +138,24 @@ def _shot_label(p: PlayColumns, points: int, side_aware: bool) -> Column:
     made = F.when(F.coalesce(made_clutch, F.lit(False)), F.lit(base_made + CLUTCH_SUFFIX)).otherwise(
         late_form(base_made, p.late)
     )
-    return F.when(K.is_missed(p.home_upper, p.visitor_upper), missed).otherwise(made)
+    return F.when(p.flags["missed"], missed).otherwise(made)
 
 
 def label_three_pointer(p: PlayColumns, side_aware: bool = False) -> Column:
-    fires = p.action_type.isNotNull() & K.is_three_pointer(p.home_upper, p.visitor_upper)
+    fires = p.action_type.isNotNull() & p.flags["three"]
     return _gated(p, fires, _shot_label(p, 3, side_aware))
 
 
 def label_two_pointer(p: PlayColumns, side_aware: bool = False) -> Column:
-    fires = (
-        p.action_type.isNotNull()
-        & K.is_two_pointer(p.home_upper, p.visitor_upper)
-        & ~K.is_three_pointer(p.home_upper, p.visitor_upper)
-    )
+    fires = p.action_type.isNotNull() & p.flags["two"] & ~p.flags["three"]
     return _gated(p, fires, _shot_label(p, 2, side_aware))
 
 
 def label_free_throw(p: PlayColumns) -> Column:
-    missed = K.is_missed(p.home_upper, p.visitor_upper)
-    label = F.when(missed, late_form("Missed Free Throw", p.late)).otherwise(late_form("Made Free Throw", p.late))
-    return _gated(p, K.is_free_throw(p.home_upper, p.visitor_upper), label)
+    label = F.when(p.flags["missed"], late_form("Missed Free Throw", p.late)).otherwise(
+        late_form("Made Free Throw", p.late)
+    )
+    return _gated(p, p.flags["free_throw"], label)
 
 
 def label_rules(p: PlayColumns, side_aware: bool = False) -> list[Column]:
@@ -140,7 +172,11 @@ def label_rules(p: PlayColumns, side_aware: bool = False) -> list[Column]:
     ]
 
 
-def event_types(p: PlayColumns, side_aware: bool = False) -> Column:
-    """Ordered non-null labels of a play, or ['Other']; never empty."""
-    found = F.array_compact(F.array(*label_rules(p, side_aware)))
+def found_labels(p: PlayColumns, side_aware: bool = False) -> Column:
+    """The non-null labels of a play, in rule order (possibly empty)."""
+    return F.array_compact(F.array(*label_rules(p, side_aware)))
+
+
+def or_other(found: Column) -> Column:
+    """The found labels, or ['Other'] when there are none."""
     return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(OTHER_LABEL)))

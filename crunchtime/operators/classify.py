@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,37 +13,41 @@ from crunchtime.functions import keywords as K
 from crunchtime.functions import labels as L
 from crunchtime.functions.situation import is_late
 
-HOME_UPPER = "_HOME_UPPER"
-VISITOR_UPPER = "_VISITOR_UPPER"
+def keyword_flags(plays: DataFrame, flags=None) -> DataFrame:
+    """Adds the requested IS_* keyword flags (all nine by default)."""
+    home, visitor = F.upper(F.col("HOMEDESCRIPTION")), F.upper(F.col("VISITORDESCRIPTION"))
+    names = list(K.FLAG_TESTS) if flags is None else list(flags)
+    return plays.withColumns({name: K.FLAG_TESTS[name](home, visitor) for name in names})
 
 
-def with_upper_descriptions(plays: DataFrame) -> DataFrame:
-    """Upper-cased copies of both descriptions, computed once per row."""
-    return plays.withColumns(
-        {
-            HOME_UPPER: F.upper(F.col("HOMEDESCRIPTION")),
-            VISITOR_UPPER: F.upper(F.col("VISITORDESCRIPTION")),
-        }
-    )
+@functools.lru_cache(maxsize=16)
+def _classifier_columns(jvm_id: int, side_aware: bool, late_min: int, late_max: int):
+    """The flag columns and the found-labels column, built once per JVM and
+    rule variant: the classifier has a few hundred expression nodes, and
+    building them through the Python-to-JVM bridge dominates the planning of
+    small incremental batches. Columns only name their inputs, so one copy
+    serves every DataFrame."""
+    flags = L.keyword_flag_columns(F.col("HOMEDESCRIPTION"), F.col("VISITORDESCRIPTION"))
+    cfg = ScoringConfig(late_min_seconds=late_min, late_max_seconds=late_max)
+    found = L.found_labels(play_columns(cfg), side_aware).alias("_FOUND")
+    return flags, found
 
 
-def keyword_flags(plays: DataFrame, flags=None) -> DataFrame:
-    """Adds the requested IS_* keyword flags (all nine by default)."""
-    upper = with_upper_descriptions(plays)
-    home, visitor = F.col(HOME_UPPER), F.col(VISITOR_UPPER)
-    names = list(K.FLAG_TESTS) if flags is None else list(flags)
-    return upper.withColumns({name: K.FLAG_TESTS[name](home, visitor) for name in names}).drop(
-        HOME_UPPER, VISITOR_UPPER
-    )
+def _cached_classifier(cfg: ScoringConfig):
+    jvm_id = id(SparkContext._gateway)
+    return _classifier_columns(jvm_id, cfg.side_aware, cfg.late_min_seconds, cfg.late_max_seconds)
+
+
+def with_keyword_flags(plays: DataFrame) -> DataFrame:
+    """Adds the label rules' keyword flag columns, one search per keyword."""
+    return plays.withColumns(_cached_classifier(DEFAULT_CONFIG)[0])
 
 
 def play_columns(cfg: ScoringConfig = DEFAULT_CONFIG) -> L.PlayColumns:
-    """Label-rule inputs of a clutch play frame that carries upper-cased descriptions."""
-    return L.PlayColumns(
+    """Label-rule inputs of a clutch play frame that carries the keyword flags."""
+    return L.PlayColumns.from_flag_columns(
         msg_type=F.col("EVENTMSGTYPE"),
         action_type=F.col("EVENTMSGACTIONTYPE"),
-        home_upper=F.col(HOME_UPPER),
-        visitor_upper=F.col(VISITOR_UPPER),
         home_raw=F.col("HOMEDESCRIPTION"),
         late=is_late(F.col("SECONDS_REMAINING"), cfg),
         margin=F.col("SCOREMARGIN"),
@@ -65,22 +72,22 @@ LABEL_RULES = {
 
 def with_label(clutch: DataFrame, rule: str, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adds LABEL from one rule (null when it does not fire)."""
-    upper = with_upper_descriptions(clutch)
-    return upper.withColumn("LABEL", LABEL_RULES[rule](play_columns(cfg), cfg)).drop(HOME_UPPER, VISITOR_UPPER)
+    label = LABEL_RULES[rule](play_columns(cfg), cfg).alias("LABEL")
+    return with_keyword_flags(clutch).select(*clutch.columns, label)
 
 
 def classify_plays(clutch: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adds EVENT_TYPES, the ordered labels of each clutch play, and replaces
     missing descriptions by empty text afterwards (the side-aware shot rule
     reads the description as delivered)."""
-    upper = with_upper_descriptions(clutch)
-    labelled = upper.withColumn("EVENT_TYPES", L.event_types(play_columns(cfg), cfg.side_aware))
-    return labelled.drop(HOME_UPPER, VISITOR_UPPER).withColumns(
-        {
-            "HOMEDESCRIPTION": F.coalesce(F.col("HOMEDESCRIPTION"), F.lit("")),
-            "VISITORDESCRIPTION": F.coalesce(F.col("VISITORDESCRIPTION"), F.lit("")),
-        }
-    )
+    flags, found_column = _cached_classifier(cfg)
+    found = clutch.withColumns(flags).select(*clutch.columns, found_column)
+    normalized = {
+        "HOMEDESCRIPTION": F.coalesce(F.col("HOMEDESCRIPTION"), F.lit("")).alias("HOMEDESCRIPTION"),
+        "VISITORDESCRIPTION": F.coalesce(F.col("VISITORDESCRIPTION"), F.lit("")).alias("VISITORDESCRIPTION"),
+    }
+    columns = [normalized.get(name, F.col(name)) for name in clutch.columns]
+    return found.select(*columns, L.or_other(F.col("_FOUND")).alias("EVENT_TYPES"))
 
 
 def explode_labels(classified: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ from crunchtime.operators import situation as SI
 from crunchtime.plans import scoring
 from crunchtime.plans.scoring import ClutchScoring, as_double
 from crunchtime.schema import PLAYS_COLUMN_NAMES
+from crunchtime.sources import csv_files, exports
 from crunchtime.sources.tables import read_games, read_plays, read_players
+from crunchtime.sources.workspace import fresh_folder
 
 KEY = ["GAME_ID", "EVENTNUM"]
 EVENT_LOG_PLAYER = "Dariel Voskuilen"
@@ -272,3 +274,33 @@ def approx_top_credited_players(spark: SparkSession, data_dir: str) -> DataFrame
 def quarantined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play failing a check, with all its columns and REASON."""
     return SI.quarantine_reasons(read_plays(spark, data_dir))
+
+
+def validate_plays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes every play failing a check, with its reason, into `out_dir` (a
+    fresh folder under the shared checkpoint folder by default) and returns
+    GAME_ID, EVENTNUM and REASON read back. The plays table is not touched."""
+    out_dir = out_dir or fresh_folder(spark, "quarantine")
+    exports.write_quarantine(quarantined_plays(spark, data_dir), out_dir)
+    return exports.read_quarantine(spark, out_dir).select(*KEY, "REASON")
+
+
+# Exports ---------------------------------------------------------------------------------
+
+
+def write_scores_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exports the season scores as header-less CSV into `out_dir`, replacing
+    its contents, and returns the folder read back."""
+    out_dir = out_dir or fresh_folder(spark, "season-scores-csv")
+    csv_files.write_scores_csv(clutch_season_scores(spark, data_dir), out_dir)
+    return csv_files.read_scores_csv(spark, out_dir)
+
+
+def event_logs_by_player(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the labelled clutch slot rows of every named player, zero
+    credits included, into `out_dir` split by PLAYER_ID, and returns them read
+    back."""
+    out_dir = out_dir or fresh_folder(spark, "event-logs")
+    rows = _scoring(spark, data_dir).slot_rows().where(F.col("PLAYER_NAME").isNotNull())
+    exports.write_event_logs(as_double(rows, "eWPA"), out_dir)
+    return exports.read_event_logs(spark, out_dir)
