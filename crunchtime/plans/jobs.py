@@ -17,7 +17,7 @@ from crunchtime.operators import approx as AP
 from crunchtime.operators import classify as CL
 from crunchtime.operators import credit as CR
 from crunchtime.operators import situation as SI
-from crunchtime.plans import scoring
+from crunchtime.plans import report, scoring
 from crunchtime.plans.scoring import ClutchScoring, as_double
 from crunchtime.schema import PLAYS_COLUMN_NAMES
 from crunchtime.sources import csv_files, exports
@@ -304,3 +304,9 @@ def event_logs_by_player(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = _scoring(spark, data_dir).slot_rows().where(F.col("PLAYER_NAME").isNotNull())
     exports.write_event_logs(as_double(rows, "eWPA"), out_dir)
     return exports.read_event_logs(spark, out_dir)
+
+
+def clutch_report(spark: SparkSession, data_dir: str, player_name: str = EVENT_LOG_PLAYER) -> DataFrame:
+    """The command-line report (event log, top ten seasons, top hundred
+    careers) as one long table."""
+    return report.combined_report(read_plays(spark, data_dir), player_name)

@@ -422,3 +422,13 @@ FROM (SELECT PLAYER_ID, sum(ADJUSTED) AS SCORE FROM season GROUP BY PLAYER_ID) s
 LEFT JOIN players p ON p.PERSON_ID = s.PLAYER_ID
 """
 )
+
+EVENT_LOGS_BY_PLAYER_SQL = (
+    SCORING
+    + """
+SELECT GAME_ID, EVENTNUM, SLOT, SEASON_TYPE, PLAYER_ID, PLAYER_NAME, CAST(CREDIT AS DOUBLE) AS eWPA, EVENT_TYPE,
+       coalesce(HOMEDESCRIPTION, '') AS HOMEDESCRIPTION, coalesce(VISITORDESCRIPTION, '') AS VISITORDESCRIPTION,
+       SECONDS_REMAINING, SCOREMARGIN
+FROM slots WHERE PLAYER_NAME IS NOT NULL
+"""
+)
