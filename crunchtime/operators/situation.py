@@ -122,14 +122,19 @@ def clutch_plays(plays: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, only: Co
     every late play; the restriction reaches the Parquet scan.
     """
     late = late_periods(plays, cfg)
-    close = (
-        margin_timeline(late)
-        .where(F.abs(F.col(FILLED_MARGIN)) <= cfg.max_margin)
-        .select(*PLAY_KEY, FILLED_MARGIN)
+    close = margin_timeline(late).select(*PLAY_KEY, FILLED_MARGIN).where(
+        F.abs(F.col(FILLED_MARGIN)) <= cfg.max_margin
+    )
+    seconds = S.clock_seconds(F.col("PCTIMESTRING"))
+    keep = seconds.between(0, cfg.max_seconds) if only is None else seconds.between(0, cfg.max_seconds) & only
+    columns = [c for c in plays.columns if c != "SCOREMARGIN"]
+    in_window = late.where(keep).select(
+        *columns,
+        seconds.alias("SECONDS_REMAINING"),
+        S.season_type(F.col("WEEK_OF_SEASON"), cfg).alias("SEASON_TYPE"),
     )
-    in_window = final_minutes(late if only is None else late.where(only), cfg)
     joined = in_window.join(close, PLAY_KEY, "inner")
-    return with_season_type(joined, cfg).withColumn("SCOREMARGIN", F.col(FILLED_MARGIN)).drop(FILLED_MARGIN)
+    return joined.withColumnRenamed(FILLED_MARGIN, "SCOREMARGIN")
 
 
 def dedupe_plays(plays: DataFrame) -> DataFrame:
