@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crunchtime.config import DEFAULT_CONFIG
+from decimal import Decimal
+
+from crunchtime.config import DEFAULT_CONFIG, OTHER_LABEL
 from crunchtime.functions.situation import importance_factor
 from crunchtime.operators import bootstrap as B
 from crunchtime.operators import credit as CR
 from crunchtime.operators import win_probability as WP
+from crunchtime.plans import scoring
 from crunchtime.plans.scoring import ClutchScoring
 from crunchtime.sources.tables import read_games, read_plays
 
@@ -90,3 +93,19 @@ def leaderboard_bootstrap(
         F.col("SCORE_P95").cast("double").alias("SCORE_P95"),
         "TOP_K_SHARE",
     )
+
+
+def fitted_weights(spark: SparkSession, data_dir: str) -> dict[str, Decimal]:
+    """The fitted weights as a label -> weight map, rounded to the three
+    decimals of the fixed table. The map has at most one entry per label the
+    classifier can produce (24), so it is collected to build the weight
+    lookup."""
+    rows = fit_label_weights(spark, data_dir).where(F.col("EVENT_TYPE") != OTHER_LABEL).collect()
+    return {row.EVENT_TYPE: Decimal(f"{row.FITTED_WEIGHT:.3f}") for row in rows if row.FITTED_WEIGHT is not None}
+
+
+def season_scores_fitted_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season scores with every label weighed by its fitted weight instead of
+    the fixed table (labels without a fitted weight keep the fixed one)."""
+    cfg = DEFAULT_CONFIG.with_weights(fitted_weights(spark, data_dir))
+    return scoring.season_scores(read_plays(spark, data_dir), cfg)

@@ -91,3 +91,10 @@ def test_report_has_three_parts(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     parts = {r.REPORT for r in jobs.clutch_report(spark, path).collect()}
     assert parts == {"event_log", "season_top10", "career_top100"}
+
+
+def test_fitted_weight_scores_use_the_fitted_table(spark, tables):
+    weights = models.fitted_weights(spark, tables)
+    assert weights and all(abs(float(w)) <= 1 for w in weights.values())
+    rows = models.season_scores_fitted_weights(spark, tables).collect()
+    assert rows and {r.SEASON_TYPE for r in rows} <= {"Regular Season", "Playoffs", "Finals", "Unknown"}
