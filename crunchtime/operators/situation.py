@@ -6,13 +6,14 @@ plays, so every play takes the latest margin of its game (the "filled"
 margin). Filling needs the order of plays inside a game, which is the one
 place where the job needs a window.
 
-Scale: the window runs over a narrow, de-duplicated timeline of
+Scale: the fill runs over a narrow, de-duplicated timeline of
 (GAME_ID, EVENTNUM, margin) rather than over the wide play rows. Copies of one
 play collapse in the map-side partial aggregation before any shuffle, so a
-play delivered many times never piles up in one window task; a game holds a
-few hundred distinct plays. The wide rows are cut by the clock filter first
-and meet the timeline in an equi-join, where adaptive execution can split a
-hot key or broadcast a small side from measured sizes.
+play delivered many times never piles up in one task, and the fill itself is
+a two-level scan over blocks of plays, so neither does a game with very many
+plays. The wide rows are cut by the clock filter first and meet the timeline
+in an equi-join, where adaptive execution can split a hot key or broadcast a
+small side from measured sizes.
 """
 
 from __future__ import annotations
@@ -61,25 +62,64 @@ def normalize_descriptions(plays: DataFrame) -> DataFrame:
     )
 
 
-def margin_timeline(plays: DataFrame) -> DataFrame:
+FILL_BLOCK = 512
+_LOW = 1 << 32
+_SHIFT = 1 << 31
+
+
+def margin_timeline(plays: DataFrame, block_size: int = FILL_BLOCK) -> DataFrame:
     """One row per distinct play: GAME_ID, EVENTNUM, N_COPIES, FILLED_MARGIN.
 
     FILLED_MARGIN is the parsed margin of the latest play of the same game, by
     EVENTNUM and including the play itself, that has one; null before the
     first. Rows sharing (GAME_ID, EVENTNUM) are copies of one play, so the
     timeline keeps one of them and counts the copies.
+
+    The fill is a two-level scan, so no task holds a whole game: plays are cut
+    into blocks of `block_size` consecutive EVENTNUM values, each block is
+    filled on its own (a window over at most `block_size` plays), and the
+    last margin of every earlier block is carried in by a window over one row
+    per block. A game has at most 2^32 / block_size blocks however many rows
+    it holds, so even a game id carrying a large share of all plays splits
+    over many tasks. The per-block last margins come straight from the scan
+    through a map-side partial aggregate, so the second level shuffles one
+    small row per block and task rather than the timeline again.
     """
-    parsed = plays.select(*PLAY_KEY, S.parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"))
-    distinct = parsed.groupBy(*PLAY_KEY).agg(
+    # A play without its key cannot be placed in a game; the join back to the
+    # wide rows would drop it anyway.
+    keyed = plays.where(F.col("GAME_ID").isNotNull() & F.col("EVENTNUM").isNotNull())
+    parsed = keyed.select(
+        *PLAY_KEY,
+        S.parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"),
+        F.floor(F.col("EVENTNUM") / F.lit(block_size)).alias("_BLOCK"),
+    )
+    distinct = parsed.groupBy(*PLAY_KEY, "_BLOCK").agg(
         F.max("_MARGIN").alias("_MARGIN"), F.count(F.lit(1)).alias("N_COPIES")
     )
-    so_far = (
-        Window.partitionBy("GAME_ID")
+    in_block = (
+        Window.partitionBy("GAME_ID", "_BLOCK")
         .orderBy("EVENTNUM")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return distinct.select(
-        *PLAY_KEY, "N_COPIES", F.last("_MARGIN", ignorenulls=True).over(so_far).alias(FILLED_MARGIN)
+    local = distinct.withColumn("_LOCAL", F.last("_MARGIN", ignorenulls=True).over(in_block))
+    # Latest margin of each block: the largest (EVENTNUM, margin) pair among
+    # rows with a margin, which is the latest play and, among its copies, the
+    # largest margin, as in the de-duplication above. Every block keeps a row.
+    # The pair is packed into one long (EVENTNUM in the high 32 bits, the
+    # margin shifted to be non-negative in the low 32) so that the aggregate
+    # is a hash aggregate with a map-side partial step.
+    packed = F.col("EVENTNUM").cast("long") * F.lit(_LOW) + (F.col("_MARGIN").cast("long") + F.lit(_SHIFT))
+    blocks = parsed.groupBy("GAME_ID", "_BLOCK").agg(F.max(packed).alias("_PACKED"))
+    blocks = blocks.withColumn("_BLOCK_LAST", (F.pmod(F.col("_PACKED"), F.lit(_LOW)) - F.lit(_SHIFT)).cast("int"))
+    before = (
+        Window.partitionBy("GAME_ID")
+        .orderBy("_BLOCK")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carry = blocks.select("GAME_ID", "_BLOCK", F.last("_BLOCK_LAST", ignorenulls=True).over(before).alias("_CARRY"))
+    joined = local.join(carry, ["GAME_ID", "_BLOCK"], "inner")
+    return joined.select(
+        *PLAY_KEY, "N_COPIES", F.coalesce(F.col("_LOCAL"), F.col("_CARRY")).alias(FILLED_MARGIN)
     )
 
 

@@ -117,3 +117,22 @@ def test_classifier_cases(spark):
     got = CL.classify_plays(spark.createDataFrame(rows, schema), DEFAULT_CONFIG).orderBy("EVENTNUM").collect()
     for row, case in zip(got, CLASSIFIER_CASES):
         assert row.EVENT_TYPES == case[-1], (case, row.EVENT_TYPES)
+
+
+@pytest.mark.parametrize("block", [1, 7, 512])
+def test_block_fill_equals_a_plain_scan(spark, block):
+    import random
+
+    rng = random.Random(3)
+    rows, expected = [], []
+    for game in range(4):
+        last = None
+        for num in sorted(rng.sample(range(5000), 300)):
+            text = rng.choice([None] * 6 + ["3", "-2", "TIE"])
+            for _ in range(rng.choice([1, 1, 2])):
+                rows.append(play_row(GAME_ID=f"g{game}", EVENTNUM=num, SCOREMARGIN=text))
+            if text is not None:
+                last = {"3": 3, "-2": -2, "TIE": 0}[text]
+            expected.append((f"g{game}", num, last))
+    got = SI.margin_timeline(plays_frame(spark, rows), block).collect()
+    assert sorted((r.GAME_ID, r.EVENTNUM, r.FILLED_MARGIN) for r in got) == sorted(expected)
