@@ -67,13 +67,16 @@ _LOW = 1 << 32
 _SHIFT = 1 << 31
 
 
-def margin_timeline(plays: DataFrame, block_size: int = FILL_BLOCK) -> DataFrame:
-    """One row per distinct play: GAME_ID, EVENTNUM, N_COPIES, FILLED_MARGIN.
+def fill_margin_in_blocks(parsed: DataFrame, block_size: int = FILL_BLOCK, *keep: Column) -> DataFrame:
+    """Forward-fills the margin of every distinct play of each game.
 
-    FILLED_MARGIN is the parsed margin of the latest play of the same game, by
-    EVENTNUM and including the play itself, that has one; null before the
-    first. Rows sharing (GAME_ID, EVENTNUM) are copies of one play, so the
-    timeline keeps one of them and counts the copies.
+    `parsed` holds GAME_ID, EVENTNUM and _MARGIN (integer or null), with
+    non-null keys; `keep` are aggregate columns taken over the copies of a
+    play (such as F.max("PERIOD").alias("PERIOD")). Returns one row per
+    (GAME_ID, EVENTNUM) with N_COPIES, the kept columns, _FILL (the margin of
+    the latest play up to and including this one that has one) and
+    _FILL_BEFORE (the same over the plays before it); both are null before
+    the first margin. Copies of a play take their largest margin.
 
     The fill is a two-level scan, so no task holds a whole game: plays are cut
     into blocks of `block_size` consecutive EVENTNUM values, each block is
@@ -83,25 +86,23 @@ def margin_timeline(plays: DataFrame, block_size: int = FILL_BLOCK) -> DataFrame
     it holds, so even a game id carrying a large share of all plays splits
     over many tasks. The per-block last margins come straight from the scan
     through a map-side partial aggregate, so the second level shuffles one
-    small row per block and task rather than the timeline again.
+    small row per block and task rather than the plays again.
     """
-    # A play without its key cannot be placed in a game; the join back to the
-    # wide rows would drop it anyway.
-    keyed = plays.where(F.col("GAME_ID").isNotNull() & F.col("EVENTNUM").isNotNull())
-    parsed = keyed.select(
-        *PLAY_KEY,
-        S.parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"),
-        F.floor(F.col("EVENTNUM") / F.lit(block_size)).alias("_BLOCK"),
-    )
-    distinct = parsed.groupBy(*PLAY_KEY, "_BLOCK").agg(
-        F.max("_MARGIN").alias("_MARGIN"), F.count(F.lit(1)).alias("N_COPIES")
+    blocked = parsed.withColumn("_BLOCK", F.floor(F.col("EVENTNUM") / F.lit(block_size)))
+    distinct = blocked.groupBy(*PLAY_KEY, "_BLOCK").agg(
+        F.max("_MARGIN").alias("_MARGIN"), F.count(F.lit(1)).alias("N_COPIES"), *keep
     )
-    in_block = (
-        Window.partitionBy("GAME_ID", "_BLOCK")
-        .orderBy("EVENTNUM")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy("GAME_ID", "_BLOCK").orderBy("EVENTNUM")
+    local = distinct.withColumns(
+        {
+            "_LOCAL": F.last("_MARGIN", ignorenulls=True).over(
+                in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+            "_LOCAL_BEFORE": F.last("_MARGIN", ignorenulls=True).over(
+                in_block.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        }
     )
-    local = distinct.withColumn("_LOCAL", F.last("_MARGIN", ignorenulls=True).over(in_block))
     # Latest margin of each block: the largest (EVENTNUM, margin) pair among
     # rows with a margin, which is the latest play and, among its copies, the
     # largest margin, as in the de-duplication above. Every block keeps a row.
@@ -109,7 +110,7 @@ def margin_timeline(plays: DataFrame, block_size: int = FILL_BLOCK) -> DataFrame
     # margin shifted to be non-negative in the low 32) so that the aggregate
     # is a hash aggregate with a map-side partial step.
     packed = F.col("EVENTNUM").cast("long") * F.lit(_LOW) + (F.col("_MARGIN").cast("long") + F.lit(_SHIFT))
-    blocks = parsed.groupBy("GAME_ID", "_BLOCK").agg(F.max(packed).alias("_PACKED"))
+    blocks = blocked.groupBy("GAME_ID", "_BLOCK").agg(F.max(packed).alias("_PACKED"))
     blocks = blocks.withColumn("_BLOCK_LAST", (F.pmod(F.col("_PACKED"), F.lit(_LOW)) - F.lit(_SHIFT)).cast("int"))
     before = (
         Window.partitionBy("GAME_ID")
@@ -118,9 +119,29 @@ def margin_timeline(plays: DataFrame, block_size: int = FILL_BLOCK) -> DataFrame
     )
     carry = blocks.select("GAME_ID", "_BLOCK", F.last("_BLOCK_LAST", ignorenulls=True).over(before).alias("_CARRY"))
     joined = local.join(carry, ["GAME_ID", "_BLOCK"], "inner")
-    return joined.select(
-        *PLAY_KEY, "N_COPIES", F.coalesce(F.col("_LOCAL"), F.col("_CARRY")).alias(FILLED_MARGIN)
-    )
+    return joined.withColumns(
+        {
+            "_FILL": F.coalesce(F.col("_LOCAL"), F.col("_CARRY")),
+            "_FILL_BEFORE": F.coalesce(F.col("_LOCAL_BEFORE"), F.col("_CARRY")),
+        }
+    ).drop("_BLOCK", "_LOCAL", "_LOCAL_BEFORE", "_CARRY")
+
+
+def margin_timeline(plays: DataFrame, block_size: int = FILL_BLOCK) -> DataFrame:
+    """One row per distinct play: GAME_ID, EVENTNUM, N_COPIES, FILLED_MARGIN.
+
+    FILLED_MARGIN is the parsed margin of the latest play of the same game, by
+    EVENTNUM and including the play itself, that has one; null before the
+    first. Rows sharing (GAME_ID, EVENTNUM) are copies of one play, so the
+    timeline keeps one of them and counts the copies. The fill runs in blocks
+    of plays (fill_margin_in_blocks), so a very large game is no hot spot.
+    """
+    # A play without its key cannot be placed in a game; the join back to the
+    # wide rows would drop it anyway.
+    keyed = plays.where(F.col("GAME_ID").isNotNull() & F.col("EVENTNUM").isNotNull())
+    parsed = keyed.select(*PLAY_KEY, S.parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"))
+    filled = fill_margin_in_blocks(parsed, block_size)
+    return filled.select(*PLAY_KEY, "N_COPIES", F.col("_FILL").alias(FILLED_MARGIN))
 
 
 def repeat_copies(timeline: DataFrame) -> DataFrame:

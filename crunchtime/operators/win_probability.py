@@ -13,10 +13,11 @@ final scores, and one grouped sum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crunchtime.functions.situation import clock_seconds, parse_margin
+from crunchtime.operators.situation import FILL_BLOCK, fill_margin_in_blocks
 
 MARGIN_CAP = 20
 LAST_MINUTES_BIN = 30
@@ -49,23 +50,22 @@ def game_states(plays: DataFrame) -> DataFrame:
     Columns: GAME_ID, EVENTNUM, PHASE, TIME_BIN, MARGIN_BIN (after the play,
     from the margin filled over the whole game, 0 before the first score) and
     MARGIN_BIN_BEFORE (the same for the play before it). Copies of a play are
-    collapsed map-side first, so the per-game window sees each play once.
+    collapsed map-side first, and the fill runs in blocks of plays, so no task
+    holds a whole game.
     """
-    distinct = plays.select(
+    keyed = plays.where(F.col("GAME_ID").isNotNull() & F.col("EVENTNUM").isNotNull())
+    parsed = keyed.select(
         "GAME_ID", "EVENTNUM", "PERIOD", clock_seconds(F.col("PCTIMESTRING")).alias("_SECONDS"),
         parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"),
-    ).dropDuplicates(["GAME_ID", "EVENTNUM"])
-    ordered = Window.partitionBy("GAME_ID").orderBy("EVENTNUM")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = F.coalesce(F.last("_MARGIN", ignorenulls=True).over(so_far), F.lit(0))
-    with_fill = distinct.withColumn("_FILLED", filled)
-    return with_fill.select(
+    )
+    filled = fill_margin_in_blocks(parsed, FILL_BLOCK, F.max("PERIOD").alias("PERIOD"), F.max("_SECONDS").alias("_SECONDS"))
+    return filled.select(
         "GAME_ID",
         "EVENTNUM",
         phase(F.col("PERIOD")).alias("PHASE"),
         time_bin(F.col("_SECONDS")).alias("TIME_BIN"),
-        margin_bin(F.col("_FILLED")).alias("MARGIN_BIN"),
-        margin_bin(F.coalesce(F.lag("_FILLED").over(ordered), F.lit(0))).alias("MARGIN_BIN_BEFORE"),
+        margin_bin(F.coalesce(F.col("_FILL"), F.lit(0))).alias("MARGIN_BIN"),
+        margin_bin(F.coalesce(F.col("_FILL_BEFORE"), F.lit(0))).alias("MARGIN_BIN_BEFORE"),
     )
 
 

@@ -119,20 +119,42 @@ def test_classifier_cases(spark):
         assert row.EVENT_TYPES == case[-1], (case, row.EVENT_TYPES)
 
 
-@pytest.mark.parametrize("block", [1, 7, 512])
-def test_block_fill_equals_a_plain_scan(spark, block):
+def _scattered_games(seed):
+    """Made-up plays of four games at scattered event numbers, some without a
+    margin and some delivered twice, with the fills a plain scan gives: the
+    latest margin up to and including each play, and before it."""
     import random
 
-    rng = random.Random(3)
+    rng = random.Random(seed)
     rows, expected = [], []
     for game in range(4):
         last = None
         for num in sorted(rng.sample(range(5000), 300)):
             text = rng.choice([None] * 6 + ["3", "-2", "TIE"])
             for _ in range(rng.choice([1, 1, 2])):
-                rows.append(play_row(GAME_ID=f"g{game}", EVENTNUM=num, SCOREMARGIN=text))
+                rows.append(play_row(GAME_ID=f"g{game}", EVENTNUM=num, PERIOD=4, PCTIMESTRING="1:00", SCOREMARGIN=text))
+            before = last
             if text is not None:
                 last = {"3": 3, "-2": -2, "TIE": 0}[text]
-            expected.append((f"g{game}", num, last))
+            expected.append((f"g{game}", num, last, before))
+    return rows, expected
+
+
+@pytest.mark.parametrize("block", [1, 7, 512])
+def test_block_fill_equals_a_plain_scan(spark, block):
+    rows, expected = _scattered_games(3)
     got = SI.margin_timeline(plays_frame(spark, rows), block).collect()
-    assert sorted((r.GAME_ID, r.EVENTNUM, r.FILLED_MARGIN) for r in got) == sorted(expected)
+    assert sorted((r.GAME_ID, r.EVENTNUM, r.FILLED_MARGIN) for r in got) == sorted(e[:3] for e in expected)
+    parsed = plays_frame(spark, rows).select("GAME_ID", "EVENTNUM", S.parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"))
+    got = SI.fill_margin_in_blocks(parsed, block).collect()
+    assert sorted((r.GAME_ID, r.EVENTNUM, r._FILL, r._FILL_BEFORE) for r in got) == sorted(expected)
+
+
+def test_game_states_take_the_margin_before_and_after_each_play(spark):
+    from crunchtime.operators import win_probability as WP
+
+    rows, expected = _scattered_games(5)
+    got = WP.game_states(plays_frame(spark, rows)).collect()
+    want = sorted((g, n, 0 if after is None else after, 0 if before is None else before) for g, n, after, before in expected)
+    assert sorted((r.GAME_ID, r.EVENTNUM, r.MARGIN_BIN, r.MARGIN_BIN_BEFORE) for r in got) == want
+    assert {(r.PHASE, r.TIME_BIN) for r in got} == {(4, 60)}
