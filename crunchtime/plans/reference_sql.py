@@ -229,6 +229,14 @@ SELECT GAME_ID, EVENTNUM, 'unknown_week' FROM plays
 WHERE WEEK_OF_SEASON IS NULL OR WEEK_OF_SEASON NOT BETWEEN 1 AND 33
 """
 
+QUARANTINED_PLAYS_SQL = f"""
+SELECT *, 'bad_clock' AS REASON FROM plays WHERE {CLOCK_SQL} = -1
+UNION ALL
+SELECT *, 'bad_margin' FROM plays WHERE SCOREMARGIN IS NOT NULL AND ({MARGIN_SQL}) IS NULL
+UNION ALL
+SELECT *, 'unknown_week' FROM plays
+WHERE WEEK_OF_SEASON IS NULL OR WEEK_OF_SEASON NOT BETWEEN 1 AND 33
+"""
 
 # Keyword flags over every play ----------------------------------------------------------
 
