@@ -4,7 +4,7 @@ Feeds deliver CSV files with a header line, and files in one folder need not
 share a column order or carry the same extra columns. Spark's CSV reader binds
 columns by position, taking the header of one file for all, so the reader here
 first reads each file's header line (one short read per file, like the footer
-reads of a Parquet scan), groups the files by header, reads each group with a
+reads of a Parquet scan, several at a time), groups the files by header, reads each group with a
 schema equal to its header, selects the needed columns by name and unions the
 groups. The data itself is read by Spark in parallel, split across tasks.
 """
@@ -12,6 +12,7 @@ groups. The data itself is read by Spark in parallel, split across tasks.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,18 @@ def header_of(spark: SparkSession, file_path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line.lstrip("\ufeff")])))
 
 
+HEADER_READERS = 16
+
+
+def headers_of(spark: SparkSession, file_paths: list[str]) -> list[tuple[str, ...]]:
+    """The header of every file, in order, read by a few concurrent readers;
+    each read fetches the start of one file only."""
+    if len(file_paths) <= 1:
+        return [header_of(spark, file_path) for file_path in file_paths]
+    with ThreadPoolExecutor(max_workers=min(HEADER_READERS, len(file_paths))) as pool:
+        return list(pool.map(lambda file_path: header_of(spark, file_path), file_paths))
+
+
 def read_play_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The sixteen scoring columns of every data line of the CSV file or folder.
 
@@ -90,8 +103,7 @@ def read_play_files(spark: SparkSession, path: str, multi_line: bool = False) ->
     files = play_file_paths(spark, path)
     needed = [name for name, _ in SCORING_COLUMNS]
     groups: dict[tuple[str, ...], list[str]] = {}
-    for file_path in files:
-        header = header_of(spark, file_path)
+    for file_path, header in zip(files, headers_of(spark, files)):
         if not header:
             continue
         missing = [name for name in needed if name not in header]
