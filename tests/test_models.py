@@ -98,3 +98,52 @@ def test_fitted_weight_scores_use_the_fitted_table(spark, tables):
     assert weights and all(abs(float(w)) <= 1 for w in weights.values())
     rows = models.season_scores_fitted_weights(spark, tables).collect()
     assert rows and {r.SEASON_TYPE for r in rows} <= {"Regular Season", "Playoffs", "Finals", "Unknown"}
+
+
+def test_win_probability_table_equals_a_count_by_hand(spark):
+    """Made-up plays of a few games, with copies, unreadable clocks, missing
+    margins and one game without a final score, binned and counted in Python."""
+    import random
+
+    from crunchtime.operators import win_probability as WP
+    from fixtures import play_row, plays_frame
+
+    rng = random.Random(17)
+    rows, distinct = [], []
+    for game in range(6):
+        for num in sorted(rng.sample(range(1, 900), 60)):
+            period = rng.randint(1, 7)
+            seconds = rng.randint(0, 719)
+            clock = rng.choice([f"{seconds // 60}:{seconds % 60:02d}"] * 9 + ["junk"])
+            margin = rng.choice([None] * 4 + ["TIE", "3", "-8", "25", "-30"])
+            copies = rng.choice([1, 1, 1, 2])
+            for _ in range(copies):
+                rows.append(play_row(GAME_ID=f"G{game}", EVENTNUM=num, PERIOD=period, PCTIMESTRING=clock, SCOREMARGIN=margin))
+            distinct.append((f"G{game}", num, period, -1 if clock == "junk" else seconds, margin))
+    finals = [(f"G{g}", 100 + g, 101 - (g % 3)) for g in range(5)]
+    games = spark.createDataFrame(finals, "GAME_ID string, PTS_HOME int, PTS_AWAY int")
+    home_win = {g: int(home > away) for g, home, away in finals}
+
+    def bin_of(seconds):
+        if seconds < 0:
+            return -1
+        return seconds // 30 * 30 if seconds < 300 else seconds // 60 * 60
+
+    cells = {}
+    for game in sorted({d[0] for d in distinct}):
+        filled = None
+        for _, num, period, seconds, margin in sorted(d for d in distinct if d[0] == game):
+            if margin is not None:
+                filled = 0 if margin == "TIE" else int(margin)
+            state = (min(period, 5), bin_of(seconds), max(-20, min(20, filled or 0)))
+            if state[1] < 0 or game not in home_win:
+                continue
+            n, wins = cells.get(state, (0, 0))
+            cells[state] = (n + 1, wins + home_win[game])
+    base = sum(w for _, w in cells.values()) / sum(n for n, _ in cells.values())
+    table = WP.fit_table(WP.game_states(plays_frame(spark, rows)), games).collect()
+    got = {(r.PHASE, r.TIME_BIN, r.MARGIN_BIN): (r.N_PLAYS, r.HOME_WINS, r.HOME_WIN_PROB) for r in table}
+    assert set(got) == set(cells)
+    for state, (n, wins) in cells.items():
+        assert got[state][:2] == (n, wins), state
+        assert got[state][2] == pytest.approx((wins + WP.PRIOR_PLAYS * base) / (n + WP.PRIOR_PLAYS))
