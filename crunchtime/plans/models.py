@@ -63,8 +63,13 @@ def fit_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     both = WP.predict(after, table, "MARGIN_BIN_BEFORE", "_WP_BEFORE").select(
         "GAME_ID", "EVENTNUM", (F.col("_WP_AFTER") - F.col("_WP_BEFORE")).alias("_HOME_DELTA")
     )
-    scoring = ClutchScoring(plays.dropDuplicates(["GAME_ID", "EVENTNUM"]))
-    credited = CR.with_slot_team(scoring.credits())
+    # Copies of a play count once: they are collapsed among the narrow
+    # credited rows (map-side), not by shuffling the wide plays.
+    credited = (
+        CR.with_slot_team(ClutchScoring(plays).credits())
+        .select("GAME_ID", "EVENTNUM", "EVENT_TYPE", "TEAM_ID", "eWPA")
+        .dropDuplicates(["GAME_ID", "EVENTNUM", "EVENT_TYPE"])
+    )
     homes = games.select("GAME_ID", "HOME_TEAM_ID")
     sided = credited.join(homes, "GAME_ID", "inner").join(both, ["GAME_ID", "EVENTNUM"], "inner")
     side = F.when(F.col("TEAM_ID") == F.col("HOME_TEAM_ID"), 1.0).when(F.col("TEAM_ID").isNotNull(), -1.0)
