@@ -80,6 +80,23 @@ def label_counts(weighted: DataFrame) -> DataFrame:
     )
 
 
+def player_clutch_efficiency(slot_rows: DataFrame) -> DataFrame:
+    """Volume and rate of clutch credit per player and season type.
+
+    From the labelled clutch slot rows that hold a player id: N_SLOT_ROWS
+    (every label of every delivered play that names the player in any slot,
+    zero credits included), N_CREDITED (those whose credit is not 0) and
+    TOTAL (the exact sum of credits). A player who is often on the court in
+    the clutch but seldom credited shows a low rate even with a high total.
+    """
+    named = slot_rows.where(F.col("PLAYER_ID").isNotNull())
+    return named.groupBy(*SEASON_KEY).agg(
+        F.count(F.lit(1)).alias("N_SLOT_ROWS"),
+        F.count(F.when(F.col("eWPA") != 0, F.lit(1))).alias("N_CREDITED"),
+        F.sum("eWPA").alias("TOTAL"),
+    )
+
+
 def player_label_breakdown(credited: DataFrame) -> DataFrame:
     """N_CREDITS and Total_eWPA per (PLAYER_ID, PLAYER_NAME, EVENT_TYPE)."""
     return credited.groupBy(*PLAYER_KEY, "EVENT_TYPE").agg(

@@ -238,6 +238,20 @@ def player_label_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_double(breakdown.select(*columns), "Total_eWPA")
 
 
+def player_clutch_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and season type: N_SLOT_ROWS, N_CREDITED, Total_eWPA and
+    eWPA_PER_SLOT_ROW, the clutch credit per labelled slot row naming them."""
+    counts = A.player_clutch_efficiency(_scoring(spark, data_dir).slot_rows())
+    total = F.col("TOTAL").cast("double")
+    return counts.select(
+        *A.SEASON_KEY,
+        "N_SLOT_ROWS",
+        "N_CREDITED",
+        total.alias("Total_eWPA"),
+        (total / F.col("N_SLOT_ROWS")).alias("eWPA_PER_SLOT_ROW"),
+    )
+
+
 def clutch_plays_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     per_game = A.clutch_plays_per_game(_scoring(spark, data_dir).clutch_plays(), read_games(spark, data_dir))
     return per_game.select("GAME_ID", "N_CLUTCH_PLAYS", "MAX_SECONDS_REMAINING", "FINAL_MARGIN")

@@ -401,6 +401,17 @@ FROM credited GROUP BY PLAYER_ID, PLAYER_NAME, EVENT_TYPE
 """
 )
 
+PLAYER_CLUTCH_EFFICIENCY_SQL = (
+    SCORING
+    + """
+SELECT PLAYER_ID, PLAYER_NAME, SEASON_TYPE, count(*) AS N_SLOT_ROWS,
+       count(CASE WHEN CREDIT <> 0 THEN 1 END) AS N_CREDITED,
+       CAST(sum(CREDIT) AS DOUBLE) AS Total_eWPA,
+       CAST(sum(CREDIT) AS DOUBLE) / count(*) AS eWPA_PER_SLOT_ROW
+FROM slots WHERE PLAYER_ID IS NOT NULL GROUP BY PLAYER_ID, PLAYER_NAME, SEASON_TYPE
+"""
+)
+
 CLUTCH_PLAYS_PER_GAME_SQL = (
     SCORING
     + """
