@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from crunchtime.operators import credit as CR
 from crunchtime.plans import jobs, scoring
 from crunchtime.plans import reference_sql as R
 from crunchtime.plans.scoring import ClutchScoring

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from crunchtime.operators import bootstrap as B
 from crunchtime.plans import jobs, models
-from support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
