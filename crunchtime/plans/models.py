@@ -46,15 +46,20 @@ def win_probability_holdout(spark: SparkSession, data_dir: str, test_share: floa
     return model.unionByName(base)
 
 
-def fit_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per label: N_LABELS, the fixed weight and FITTED_WEIGHT, the average
-    change of the credited side's win chance across the labelled play.
+def credited_win_chance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per credited label of a distinct clutch play: GAME_ID, EVENTNUM,
+    EVENT_TYPE, PLAYER_ID, PLAYER_NAME, SEASON_TYPE, the fixed weight eWPA and
+    WIN_CHANCE_CHANGE, the change of the credited side's learned win chance
+    across the play.
 
     The credited side is the team of the credited slot, compared with the
-    game's home team; the change is that of the learned table from the state
-    before the play (previous filled margin) to the state after it. The
-    table's state has no possession, so plays that do not change the score
-    change the win chance only through the clock bin."""
+    game's home team (labels whose slot has no team are left out); the change
+    is that of the learned table from the state before the play (previous
+    filled margin) to the state after it. The table's state has no
+    possession, so plays that do not change the score change the win chance
+    only through the clock bin. Copies of a play count once: they are
+    collapsed among the narrow credited rows (map-side), not by shuffling the
+    wide plays."""
     plays = read_plays(spark, data_dir)
     games = read_games(spark, data_dir)
     states = WP.game_states(plays)
@@ -63,24 +68,46 @@ def fit_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     both = WP.predict(after, table, "MARGIN_BIN_BEFORE", "_WP_BEFORE").select(
         "GAME_ID", "EVENTNUM", (F.col("_WP_AFTER") - F.col("_WP_BEFORE")).alias("_HOME_DELTA")
     )
-    # Copies of a play count once: they are collapsed among the narrow
-    # credited rows (map-side), not by shuffling the wide plays.
     credited = (
         CR.with_slot_team(ClutchScoring(plays).credits())
-        .select("GAME_ID", "EVENTNUM", "EVENT_TYPE", "TEAM_ID", "eWPA")
+        .select("GAME_ID", "EVENTNUM", "EVENT_TYPE", "PLAYER_ID", "PLAYER_NAME", "SEASON_TYPE", "TEAM_ID", "eWPA")
         .dropDuplicates(["GAME_ID", "EVENTNUM", "EVENT_TYPE"])
     )
     homes = games.select("GAME_ID", "HOME_TEAM_ID")
     sided = credited.join(homes, "GAME_ID", "inner").join(both, ["GAME_ID", "EVENTNUM"], "inner")
     side = F.when(F.col("TEAM_ID") == F.col("HOME_TEAM_ID"), 1.0).when(F.col("TEAM_ID").isNotNull(), -1.0)
-    fitted = sided.where(side.isNotNull()).groupBy("EVENT_TYPE").agg(
+    return sided.where(side.isNotNull()).select(
+        "GAME_ID", "EVENTNUM", "EVENT_TYPE", "PLAYER_ID", "PLAYER_NAME", "SEASON_TYPE", "eWPA",
+        (F.col("_HOME_DELTA") * side).alias("WIN_CHANCE_CHANGE"),
+    )
+
+
+def fit_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: N_LABELS, the fixed weight and FITTED_WEIGHT, the average
+    change of the credited side's learned win chance across the labelled play
+    (see credited_win_chance_changes)."""
+    changes = credited_win_chance_changes(spark, data_dir)
+    fitted = changes.groupBy("EVENT_TYPE").agg(
         F.count(F.lit(1)).alias("N_LABELS"),
-        F.avg(F.col("_HOME_DELTA") * side).alias("FITTED_WEIGHT"),
+        F.avg("WIN_CHANCE_CHANGE").alias("FITTED_WEIGHT"),
         F.first(F.col("eWPA").cast("double")).alias("FIXED_WEIGHT"),
     )
     return fitted.select("EVENT_TYPE", "N_LABELS", "FIXED_WEIGHT", "FITTED_WEIGHT")
 
 
+def learned_win_chance_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and season type: N_CREDITS (credited labels of distinct
+    clutch plays), FIXED_eWPA (their fixed weights summed) and LEARNED_WPA
+    (the learned win-chance changes of the credited side summed), so the
+    fixed-weight score can be set beside the one the data itself gives."""
+    changes = credited_win_chance_changes(spark, data_dir)
+    return changes.groupBy("PLAYER_ID", "PLAYER_NAME", "SEASON_TYPE").agg(
+        F.count(F.lit(1)).alias("N_CREDITS"),
+        F.sum("eWPA").cast("double").alias("FIXED_eWPA"),
+        F.sum("WIN_CHANCE_CHANGE").alias("LEARNED_WPA"),
+    )
+
+
 def leaderboard_bootstrap(
     spark: SparkSession, data_dir: str, replicates: int = 200, seed: int = 11, k: int = B.TOP_K
 ) -> DataFrame:

@@ -146,3 +146,12 @@ def test_win_probability_table_equals_a_count_by_hand(spark):
     for state, (n, wins) in cells.items():
         assert got[state][:2] == (n, wins), state
         assert got[state][2] == pytest.approx((wins + WP.PRIOR_PLAYS * base) / (n + WP.PRIOR_PLAYS))
+
+
+def test_learned_win_chance_added_adds_up_to_the_fitted_weights(spark, tables):
+    added = models.learned_win_chance_added(spark, tables).collect()
+    fitted = models.fit_label_weights(spark, tables).collect()
+    assert sum(r.N_CREDITS for r in added) == sum(r.N_LABELS for r in fitted) > 0
+    total = sum(r.LEARNED_WPA for r in added)
+    assert total == pytest.approx(sum(r.FITTED_WEIGHT * r.N_LABELS for r in fitted), abs=1e-9)
+    assert all(r.PLAYER_ID is not None for r in added)
