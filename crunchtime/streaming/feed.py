@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crunchtime.config import DEFAULT_CONFIG, ScoringConfig
 from crunchtime.schema import PLAYS_SCHEMA
-from crunchtime.streaming.store import ScoreStore
+from crunchtime.streaming.store import GAME_BUCKETS, ScoreStore
 
 BATCH_KEY_WIDTH = 12
 
@@ -44,14 +44,16 @@ def start_scoring_stream(
     available_now: bool = False,
     processing_time: str | None = None,
     keep_clutch_plays: bool = True,
+    game_buckets: int = GAME_BUCKETS,
 ) -> StreamingQuery:
     """Starts the query that merges each micro-batch into the store.
 
     available_now processes what has landed, in several batches when
     files_per_batch is set, and then stops; otherwise the query runs until
-    stopped, triggered every `processing_time` when given.
+    stopped, triggered every `processing_time` when given. `game_buckets`
+    must stay the same for the life of a store (see ScoreStore).
     """
-    store = ScoreStore(spark, store_root, cfg, keep_clutch_plays=keep_clutch_plays)
+    store = ScoreStore(spark, store_root, cfg, keep_clutch_plays=keep_clutch_plays, game_buckets=game_buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)
