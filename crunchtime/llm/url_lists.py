@@ -52,6 +52,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     found = asked.join(list_intervals(entries), "domain").where(active)
     closest = found.groupBy("page_id", "fetched_at", "host", "list").agg(F.max_by("listed", F.length("domain")).alias("listed"))
     listed = closest.where("listed").groupBy("page_id", "fetched_at", "host").agg(F.sort_array(F.collect_set("list")).alias("lists"))
-    same = [told[c].eqNullSafe(listed[c]) for c in ("page_id", "fetched_at", "host")]
-    joined = told.join(listed, same[0] & same[1] & same[2], "left").select(told["page_id"], told["fetched_at"], told["host"], "lists")
-    return joined.select("page_id", "fetched_at", "host", F.coalesce("lists", F.expr("array()").cast("array<string>")).alias("lists"), F.col("lists").isNotNull().alias("blocked"))
+    listed = listed.withColumnsRenamed({"page_id": "p", "fetched_at": "f", "host": "h"})
+    same = F.col("page_id").eqNullSafe(F.col("p")) & F.col("fetched_at").eqNullSafe(F.col("f")) & F.col("host").eqNullSafe(F.col("h"))
+    lists = F.coalesce("lists", F.expr("array()").cast("array<string>"))
+    return told.join(listed, same, "left").select("page_id", "fetched_at", "host", lists.alias("lists"), F.col("lists").isNotNull().alias("blocked"))
