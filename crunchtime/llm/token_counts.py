@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 from crunchtime.llm.words import join_texts, slices, split_words
 
 LIMIT = 2048
-CACHED_RUNS = 2_000_000
-SLICE = 4 << 20
+CACHED_RUNS = 1_000_000
+SLICE = 2 << 20
 _NO_RANK = np.int64(1 << 40)
 
 
