@@ -12,11 +12,11 @@ from crunchtime.config import DEFAULT_CONFIG, SLOT_BY_PREFIX, ScoringConfig
 
 # Weights are kept as exact decimals until results are reported, so sums do
 # not depend on the order in which Spark adds them.
-WEIGHT_TYPE = "decimal(9,3)"
+WEIGHT_TYPE = "decimal(18,9)"
 
 
 @functools.lru_cache(maxsize=16)
-def _weight_map(jvm_id: int, weights: tuple) -> Column:
+def _weight_map(gateway: object, weights: tuple) -> Column:
     pairs = []
     for name, value in weights:
         pairs.extend([F.lit(name), F.lit(value).cast(WEIGHT_TYPE)])
@@ -30,7 +30,7 @@ def label_weight(label: Column, cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
     if not cfg.weights:
         return zero
     weights = tuple(sorted((name, str(value)) for name, value in cfg.weights.items()))
-    return F.coalesce(F.try_element_at(_weight_map(id(SparkContext._gateway), weights), label), zero)
+    return F.coalesce(F.try_element_at(_weight_map(SparkContext._gateway, weights), label), zero)
 
 
 def credited_slot(label: Column) -> Column:

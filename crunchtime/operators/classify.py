@@ -21,7 +21,7 @@ def keyword_flags(plays: DataFrame, flags=None) -> DataFrame:
 
 
 @functools.lru_cache(maxsize=16)
-def _classifier_columns(jvm_id: int, side_aware: bool, late_min: int, late_max: int):
+def _classifier_columns(gateway: object, side_aware: bool, late_min: int, late_max: int):
     """The flag columns and the found-labels column, built once per JVM and
     rule variant: the classifier has a few hundred expression nodes, and
     building them through the Python-to-JVM bridge dominates the planning of
@@ -34,8 +34,7 @@ def _classifier_columns(jvm_id: int, side_aware: bool, late_min: int, late_max:
 
 
 def _cached_classifier(cfg: ScoringConfig):
-    jvm_id = id(SparkContext._gateway)
-    return _classifier_columns(jvm_id, cfg.side_aware, cfg.late_min_seconds, cfg.late_max_seconds)
+    return _classifier_columns(SparkContext._gateway, cfg.side_aware, cfg.late_min_seconds, cfg.late_max_seconds)
 
 
 def with_keyword_flags(plays: DataFrame) -> DataFrame:

@@ -54,9 +54,9 @@ def unpivot_players(attributed: DataFrame) -> DataFrame:
     ).withColumn("eWPA", F.col("_SLOT_ROW._SLOT_eWPA")).drop("_SLOT_ROW")
 
 
-def credits(weighted: DataFrame) -> DataFrame:
+def credits(weighted: DataFrame, keep_zero: bool = False) -> DataFrame:
     """The credited slot rows: one row per label whose credited slot holds a
-    non-null id and whose weight is not zero. Adds SLOT, PLAYER_ID,
+    non-null id and, unless keep_zero is set, whose weight is not zero. Adds SLOT, PLAYER_ID,
     PLAYER_NAME and PLAYER_TEAM_ID of that slot; eWPA is the label weight."""
     slot = C.credited_slot(F.col("EVENT_TYPE"))
     picked = weighted.withColumns(
@@ -66,7 +66,7 @@ def credits(weighted: DataFrame) -> DataFrame:
             "PLAYER_NAME": C.slot_value(slot, *[F.col(f"PLAYER{n}_NAME") for n in SLOTS]),
         }
     )
-    return picked.where(F.col("PLAYER_ID").isNotNull() & (F.col("eWPA") != 0))
+    return picked.where(F.col("PLAYER_ID").isNotNull() & (F.lit(keep_zero) | (F.col("eWPA") != 0)))
 
 
 def with_slot_team(credited: DataFrame) -> DataFrame:

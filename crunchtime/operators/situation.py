@@ -9,9 +9,8 @@ place where the job needs a window.
 Scale: the fill runs over a narrow, de-duplicated timeline of
 (GAME_ID, EVENTNUM, margin) rather than over the wide play rows. Copies of one
 play collapse in the map-side partial aggregation before any shuffle, so a
-play delivered many times never piles up in one task, and the fill itself is
-a two-level scan over blocks of plays, so neither does a game with very many
-plays. The wide rows are cut by the clock filter first and meet the timeline
+play delivered many times never piles up in one task, and a window holds the
+few hundred distinct plays of one game. The wide rows are cut by the clock filter first and meet the timeline
 in an equi-join, where adaptive execution can split a hot key or broadcast a
 small side from measured sizes.
 """
@@ -62,86 +61,36 @@ def normalize_descriptions(plays: DataFrame) -> DataFrame:
     )
 
 
-FILL_BLOCK = 512
-_LOW = 1 << 32
-_SHIFT = 1 << 31
-
-
-def fill_margin_in_blocks(parsed: DataFrame, block_size: int = FILL_BLOCK, *keep: Column) -> DataFrame:
+def fill_margin(parsed: DataFrame, *keep: Column) -> DataFrame:
     """Forward-fills the margin of every distinct play of each game.
 
     `parsed` holds GAME_ID, EVENTNUM and _MARGIN (integer or null), with
     non-null keys; `keep` are aggregate columns taken over the copies of a
     play (such as F.max("PERIOD").alias("PERIOD")). Returns one row per
-    (GAME_ID, EVENTNUM) with N_COPIES, the kept columns, _FILL (the margin of
-    the latest play up to and including this one that has one) and
-    _FILL_BEFORE (the same over the plays before it); both are null before
-    the first margin. Copies of a play take their largest margin.
-
-    The fill is a two-level scan, so no task holds a whole game: plays are cut
-    into blocks of `block_size` consecutive EVENTNUM values, each block is
-    filled on its own (a window over at most `block_size` plays), and the
-    last margin of every earlier block is carried in by a window over one row
-    per block. A game has at most 2^32 / block_size blocks however many rows
-    it holds, so even a game id carrying a large share of all plays splits
-    over many tasks. The per-block last margins come straight from the scan
-    through a map-side partial aggregate, so the second level shuffles one
-    small row per block and task rather than the plays again.
-    """
-    blocked = parsed.withColumn("_BLOCK", F.floor(F.col("EVENTNUM") / F.lit(block_size)))
-    distinct = blocked.groupBy(*PLAY_KEY, "_BLOCK").agg(
-        F.max("_MARGIN").alias("_MARGIN"), F.count(F.lit(1)).alias("N_COPIES"), *keep
-    )
-    in_block = Window.partitionBy("GAME_ID", "_BLOCK").orderBy("EVENTNUM")
-    local = distinct.withColumns(
-        {
-            "_LOCAL": F.last("_MARGIN", ignorenulls=True).over(
-                in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-            "_LOCAL_BEFORE": F.last("_MARGIN", ignorenulls=True).over(
-                in_block.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        }
-    )
-    # Latest margin of each block: the largest (EVENTNUM, margin) pair among
-    # rows with a margin, which is the latest play and, among its copies, the
-    # largest margin, as in the de-duplication above. Every block keeps a row.
-    # The pair is packed into one long (EVENTNUM in the high 32 bits, the
-    # margin shifted to be non-negative in the low 32) so that the aggregate
-    # is a hash aggregate with a map-side partial step.
-    packed = F.col("EVENTNUM").cast("long") * F.lit(_LOW) + (F.col("_MARGIN").cast("long") + F.lit(_SHIFT))
-    blocks = blocked.groupBy("GAME_ID", "_BLOCK").agg(F.max(packed).alias("_PACKED"))
-    blocks = blocks.withColumn("_BLOCK_LAST", (F.pmod(F.col("_PACKED"), F.lit(_LOW)) - F.lit(_SHIFT)).cast("int"))
-    before = (
-        Window.partitionBy("GAME_ID")
-        .orderBy("_BLOCK")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = blocks.select("GAME_ID", "_BLOCK", F.last("_BLOCK_LAST", ignorenulls=True).over(before).alias("_CARRY"))
-    joined = local.join(carry, ["GAME_ID", "_BLOCK"], "inner")
-    return joined.withColumns(
-        {
-            "_FILL": F.coalesce(F.col("_LOCAL"), F.col("_CARRY")),
-            "_FILL_BEFORE": F.coalesce(F.col("_LOCAL_BEFORE"), F.col("_CARRY")),
-        }
-    ).drop("_BLOCK", "_LOCAL", "_LOCAL_BEFORE", "_CARRY")
+    (GAME_ID, EVENTNUM) with N_COPIES, the kept columns and _FILL, the margin
+    of the latest play up to and including this one that has one; null before
+    the first. Copies of a play take their largest margin.
+
+    Copies collapse map-side, so a window holds the distinct plays of one game,
+    a few hundred however many games there are."""
+    distinct = parsed.groupBy(*PLAY_KEY).agg(F.max("_MARGIN").alias("_MARGIN"), F.count(F.lit(1)).alias("N_COPIES"), *keep)
+    so_far = Window.partitionBy("GAME_ID").orderBy("EVENTNUM").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return distinct.withColumn("_FILL", F.last("_MARGIN", ignorenulls=True).over(so_far)).drop("_MARGIN")
 
 
-def margin_timeline(plays: DataFrame, block_size: int = FILL_BLOCK) -> DataFrame:
+def margin_timeline(plays: DataFrame) -> DataFrame:
     """One row per distinct play: GAME_ID, EVENTNUM, N_COPIES, FILLED_MARGIN.
 
     FILLED_MARGIN is the parsed margin of the latest play of the same game, by
     EVENTNUM and including the play itself, that has one; null before the
     first. Rows sharing (GAME_ID, EVENTNUM) are copies of one play, so the
-    timeline keeps one of them and counts the copies. The fill runs in blocks
-    of plays (fill_margin_in_blocks), so a very large game is no hot spot.
+    timeline keeps one of them and counts the copies.
     """
     # A play without its key cannot be placed in a game; the join back to the
     # wide rows would drop it anyway.
     keyed = plays.where(F.col("GAME_ID").isNotNull() & F.col("EVENTNUM").isNotNull())
     parsed = keyed.select(*PLAY_KEY, S.parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"))
-    filled = fill_margin_in_blocks(parsed, block_size)
-    return filled.select(*PLAY_KEY, "N_COPIES", F.col("_FILL").alias(FILLED_MARGIN))
+    return fill_margin(parsed).select(*PLAY_KEY, "N_COPIES", F.col("_FILL").alias(FILLED_MARGIN))
 
 
 def repeat_copies(timeline: DataFrame) -> DataFrame:
@@ -159,7 +108,7 @@ def forward_fill_margin(plays: DataFrame) -> DataFrame:
 
 def close_game(plays: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows whose filled margin (over all rows of the game) is within the limit."""
-    timeline = margin_timeline(plays).where(F.abs(F.col(FILLED_MARGIN)) <= cfg.max_margin)
+    timeline = margin_timeline(plays).where(F.col(FILLED_MARGIN).between(-cfg.max_margin, cfg.max_margin))
     return repeat_copies(timeline).withColumnRenamed(FILLED_MARGIN, "SCOREMARGIN")
 
 
@@ -184,7 +133,7 @@ def clutch_plays(plays: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, only: Co
     """
     late = late_periods(plays, cfg)
     close = margin_timeline(late).select(*PLAY_KEY, FILLED_MARGIN).where(
-        F.abs(F.col(FILLED_MARGIN)) <= cfg.max_margin
+        F.col(FILLED_MARGIN).between(-cfg.max_margin, cfg.max_margin)
     )
     seconds = S.clock_seconds(F.col("PCTIMESTRING"))
     keep = seconds.between(0, cfg.max_seconds) if only is None else seconds.between(0, cfg.max_seconds) & only
@@ -199,9 +148,14 @@ def clutch_plays(plays: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, only: Co
 
 
 def dedupe_plays(plays: DataFrame) -> DataFrame:
-    """One row per (GAME_ID, EVENTNUM). Copies are identical, so any one is kept;
-    the de-duplication combines map-side before it shuffles."""
-    return plays.dropDuplicates(PLAY_KEY)
+    """One row per (GAME_ID, EVENTNUM). Copies are identical, so any one is kept.
+
+    Repeated keys are found on the two key columns alone; only their wide rows
+    are shuffled to drop the copies, all other rows pass through."""
+    repeated = plays.groupBy(*PLAY_KEY).agg(F.count(F.lit(1)).alias("_N")).where("_N > 1").drop("_N")
+    same = [plays[c].eqNullSafe(repeated[c]) for c in PLAY_KEY]
+    single = plays.join(repeated, same, "left_anti")
+    return single.unionByName(plays.join(repeated, same, "left_semi").dropDuplicates(PLAY_KEY))
 
 
 QUARANTINE_REASONS = ("bad_clock", "bad_margin", "unknown_week")

@@ -2,10 +2,11 @@
 
 The model is a smoothed table: the game state of a play is its phase (the
 quarter, with all overtimes as one phase), a bin of the seconds left in the
-period and the filled score margin clipped to +/- MARGIN_CAP; the home side's
+period, the filled score margin clipped to +/- MARGIN_CAP and the side that has
+the ball; the home side's
 chance of winning in a state is the share of plays in that state whose game
 the home side won, shrunk toward the overall home win rate by PRIOR_PLAYS
-pseudo-plays. The number of cells is fixed by these bins (about 5 x 26 x 41),
+pseudo-plays. The number of cells is fixed by these bins (about 5 x 26 x 41 x 4),
 so the table is small whatever the data size and can be broadcast to every
 task; learning it is one grouped count per game and state, joined with the
 final scores, and one grouped sum.
@@ -13,11 +14,12 @@ final scores, and one grouped sum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crunchtime.functions.situation import clock_seconds, parse_margin
-from crunchtime.operators.situation import FILL_BLOCK, fill_margin_in_blocks
+from crunchtime.operators.possession import carried_side, decided_side
+from crunchtime.operators.situation import fill_margin
 
 MARGIN_CAP = 20
 LAST_MINUTES_BIN = 30
@@ -25,7 +27,7 @@ EARLY_BIN = 60
 LAST_MINUTES = 300
 OVERTIME_PHASE = 5
 PRIOR_PLAYS = 20.0
-STATE = ["PHASE", "TIME_BIN", "MARGIN_BIN"]
+STATE = ["PHASE", "TIME_BIN", "MARGIN_BIN", "POSSESSION"]
 
 
 def phase(period: Column) -> Column:
@@ -45,28 +47,30 @@ def margin_bin(margin: Column) -> Column:
 
 
 def game_states(plays: DataFrame) -> DataFrame:
-    """One row per distinct play with its state before and after the play.
+    """One row per distinct play with the game's state after and before it.
 
-    Columns: GAME_ID, EVENTNUM, PHASE, TIME_BIN, MARGIN_BIN (after the play,
-    from the margin filled over the whole game, 0 before the first score) and
-    MARGIN_BIN_BEFORE (the same for the play before it). Copies of a play are
-    collapsed map-side first, and the fill runs in blocks of plays, so no task
-    holds a whole game.
+    Columns: GAME_ID, EVENTNUM, PHASE, TIME_BIN, MARGIN_BIN (from the margin
+    filled over the whole game, 0 before the first score) and POSSESSION after
+    the play, and the same four with _BEFORE, taken from the play before it in
+    the game and null for the first. Copies of a play are collapsed map-side
+    first.
     """
     keyed = plays.where(F.col("GAME_ID").isNotNull() & F.col("EVENTNUM").isNotNull())
     parsed = keyed.select(
         "GAME_ID", "EVENTNUM", "PERIOD", clock_seconds(F.col("PCTIMESTRING")).alias("_SECONDS"),
-        parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"),
+        parse_margin(F.col("SCOREMARGIN")).alias("_MARGIN"), decided_side().alias("_SIDE"),
     )
-    filled = fill_margin_in_blocks(parsed, FILL_BLOCK, F.max("PERIOD").alias("PERIOD"), F.max("_SECONDS").alias("_SECONDS"))
-    return filled.select(
+    filled = fill_margin(parsed, *(F.max(c).alias(c) for c in ("PERIOD", "_SECONDS", "_SIDE")))
+    states = filled.select(
         "GAME_ID",
         "EVENTNUM",
         phase(F.col("PERIOD")).alias("PHASE"),
         time_bin(F.col("_SECONDS")).alias("TIME_BIN"),
         margin_bin(F.coalesce(F.col("_FILL"), F.lit(0))).alias("MARGIN_BIN"),
-        margin_bin(F.coalesce(F.col("_FILL_BEFORE"), F.lit(0))).alias("MARGIN_BIN_BEFORE"),
+        carried_side("_SIDE").alias("POSSESSION"),
     )
+    in_order = Window.partitionBy("GAME_ID").orderBy("EVENTNUM")
+    return states.withColumns({f"{c}_BEFORE": F.lag(c).over(in_order) for c in STATE})
 
 
 def home_wins(games: DataFrame) -> DataFrame:
@@ -97,14 +101,12 @@ def overall_rate(table: DataFrame) -> Column:
     return table.select(F.sum("HOME_WINS") / F.sum("N_PLAYS")).scalar()
 
 
-def predict(states: DataFrame, table: DataFrame, margin_column: str = "MARGIN_BIN", out: str = "HOME_WIN_PROB"):
-    """Adds the model's home win chance for each state; states the table has
-    not seen get the overall home win rate. The table's size is bounded by
-    its bins, so it is broadcast."""
-    cells = table.select(
-        "PHASE", "TIME_BIN", F.col("MARGIN_BIN").alias(margin_column), F.col("HOME_WIN_PROB").alias(out)
-    )
-    joined = states.join(F.broadcast(cells), ["PHASE", "TIME_BIN", margin_column], "left")
+def predict(states: DataFrame, table: DataFrame, suffix: str = "", out: str = "HOME_WIN_PROB") -> DataFrame:
+    """Adds the model's home win chance for the state in the columns with
+    `suffix`; states the table has not seen get the overall home win rate. The
+    table's size is bounded by its bins, so it is broadcast."""
+    cells = table.select(*(F.col(c).alias(c + suffix) for c in STATE), F.col("HOME_WIN_PROB").alias(out))
+    joined = states.join(F.broadcast(cells), [c + suffix for c in STATE], "left")
     return joined.withColumn(out, F.coalesce(F.col(out), overall_rate(table)))
 
 

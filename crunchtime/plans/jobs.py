@@ -16,6 +16,7 @@ from crunchtime.operators import aggregate as A
 from crunchtime.operators import approx as AP
 from crunchtime.operators import classify as CL
 from crunchtime.operators import credit as CR
+from crunchtime.operators import possession
 from crunchtime.operators import situation as SI
 from crunchtime.plans import report, scoring
 from crunchtime.plans.scoring import ClutchScoring, as_double
@@ -58,6 +59,11 @@ def forward_fill_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return SI.forward_fill_margin(read_plays(spark, data_dir)).select(*KEY, "SCOREMARGIN")
 
 
+def play_possession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which side has the ball after every play."""
+    return possession.play_possession(read_plays(spark, data_dir))
+
+
 def close_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return SI.close_game(read_plays(spark, data_dir)).select(*KEY, "SCOREMARGIN")
 
@@ -295,8 +301,9 @@ def validate_plays(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     fresh folder under the shared checkpoint folder by default) and returns
     GAME_ID, EVENTNUM and REASON read back. The plays table is not touched."""
     out_dir = out_dir or fresh_folder(spark, "quarantine")
-    exports.write_quarantine(quarantined_plays(spark, data_dir), out_dir)
-    return exports.read_quarantine(spark, out_dir).select(*KEY, "REASON")
+    faulty = quarantined_plays(spark, data_dir)
+    exports.write_quarantine(faulty, out_dir)
+    return exports.read_quarantine(spark, out_dir, faulty.schema).select(*KEY, "REASON")
 
 
 # Exports ---------------------------------------------------------------------------------

@@ -10,11 +10,11 @@ would move if other games had been played.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decimal import Decimal
-
 from crunchtime.config import DEFAULT_CONFIG, OTHER_LABEL
 from crunchtime.functions.situation import importance_factor
 from crunchtime.operators import bootstrap as B
@@ -23,12 +23,13 @@ from crunchtime.operators import win_probability as WP
 from crunchtime.plans import scoring
 from crunchtime.plans.scoring import ClutchScoring
 from crunchtime.sources.tables import read_games, read_plays
+from crunchtime.sources.workspace import written
 
-MODEL_COLUMNS = ["PHASE", "TIME_BIN", "MARGIN_BIN", "N_PLAYS", "HOME_WINS", "HOME_WIN_PROB"]
+MODEL_COLUMNS = ["PHASE", "TIME_BIN", "MARGIN_BIN", "POSSESSION", "N_PLAYS", "HOME_WINS", "HOME_WIN_PROB"]
 
 
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned table: home win chance per (PHASE, TIME_BIN, MARGIN_BIN)."""
+    """The learned table: home win chance per (PHASE, TIME_BIN, MARGIN_BIN, POSSESSION)."""
     states = WP.game_states(read_plays(spark, data_dir))
     return WP.fit_table(states, read_games(spark, data_dir)).select(*MODEL_COLUMNS)
 
@@ -38,8 +39,8 @@ def win_probability_holdout(spark: SparkSession, data_dir: str, test_share: floa
     for the model and for the constant home-win-rate model (BASE_ rows)."""
     games = read_games(spark, data_dir)
     train, test = WP.holdout_split(WP.game_states(read_plays(spark, data_dir)), test_share)
-    table = WP.fit_table(train, games)
-    scored = WP.predict(test.where(F.col("TIME_BIN") >= 0), table)
+    table = written(WP.fit_table(train, games), "win-probability")
+    scored = written(WP.predict(test.where(F.col("TIME_BIN") >= 0), table), "predictions")
     model = WP.log_loss(scored, games).withColumn("MODEL", F.lit("state_table"))
     constant = scored.withColumn("BASE_PROB", WP.overall_rate(table))
     base = WP.log_loss(constant, games, "BASE_PROB").withColumn("MODEL", F.lit("home_rate"))
@@ -53,23 +54,21 @@ def credited_win_chance_changes(spark: SparkSession, data_dir: str) -> DataFrame
     across the play.
 
     The credited side is the team of the credited slot, compared with the
-    game's home team (labels whose slot has no team are left out); the change
-    is that of the learned table from the state before the play (previous
-    filled margin) to the state after it. The table's state has no
-    possession, so plays that do not change the score change the win chance
-    only through the clock bin. Copies of a play count once: they are
-    collapsed among the narrow credited rows (map-side), not by shuffling the
-    wide plays."""
+    game's home team (labels whose slot has no team are left out). The change
+    is that of the learned table from the state after the previous play to the
+    state after this one: clock, margin and who has the ball. Plays with an
+    unreadable clock on either side are left out. Labels whose fixed weight is
+    0 are included. Copies of a play count once."""
     plays = read_plays(spark, data_dir)
     games = read_games(spark, data_dir)
-    states = WP.game_states(plays)
-    table = WP.fit_table(states, games)
-    after = WP.predict(states, table, "MARGIN_BIN", "_WP_AFTER")
-    both = WP.predict(after, table, "MARGIN_BIN_BEFORE", "_WP_BEFORE").select(
+    states = written(WP.game_states(plays), "game-states")
+    table = written(WP.fit_table(states, games), "win-probability")
+    timed = states.where((F.col("TIME_BIN") >= 0) & (F.col("TIME_BIN_BEFORE") >= 0))
+    both = WP.predict(WP.predict(timed, table, "", "_WP_AFTER"), table, "_BEFORE", "_WP_BEFORE").select(
         "GAME_ID", "EVENTNUM", (F.col("_WP_AFTER") - F.col("_WP_BEFORE")).alias("_HOME_DELTA")
     )
     credited = (
-        CR.with_slot_team(ClutchScoring(plays).credits())
+        CR.with_slot_team(CR.credits(ClutchScoring(plays).labels(), keep_zero=True))
         .select("GAME_ID", "EVENTNUM", "EVENT_TYPE", "PLAYER_ID", "PLAYER_NAME", "SEASON_TYPE", "TEAM_ID", "eWPA")
         .dropDuplicates(["GAME_ID", "EVENTNUM", "EVENT_TYPE"])
     )
@@ -114,7 +113,7 @@ def leaderboard_bootstrap(
     """Per named player: BASE_SCORE (career score), MEAN_SCORE, SCORE_P05,
     SCORE_P95 and TOP_K_SHARE over `replicates` Poisson resamples of games."""
     credited = ClutchScoring(read_plays(spark, data_dir)).credits()
-    per_game = B.per_game_scores(credited, importance_factor(F.col("SEASON_TYPE"), DEFAULT_CONFIG))
+    per_game = written(B.per_game_scores(credited, importance_factor(F.col("SEASON_TYPE"), DEFAULT_CONFIG)), "game-scores")
     stability = B.leaderboard_stability(per_game, replicates, seed, k)
     return stability.select(
         "PLAYER_ID",
@@ -128,12 +127,12 @@ def leaderboard_bootstrap(
 
 
 def fitted_weights(spark: SparkSession, data_dir: str) -> dict[str, Decimal]:
-    """The fitted weights as a label -> weight map, rounded to the three
-    decimals of the fixed table. The map has at most one entry per label the
+    """The fitted weights as a label -> weight map, to nine
+    decimals. The map has at most one entry per label the
     classifier can produce (24), so it is collected to build the weight
     lookup."""
     rows = fit_label_weights(spark, data_dir).where(F.col("EVENT_TYPE") != OTHER_LABEL).collect()
-    return {row.EVENT_TYPE: Decimal(f"{row.FITTED_WEIGHT:.3f}") for row in rows if row.FITTED_WEIGHT is not None}
+    return {row.EVENT_TYPE: Decimal(f"{row.FITTED_WEIGHT:.9f}") for row in rows if row.FITTED_WEIGHT is not None}
 
 
 def season_scores_fitted_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,5 +77,7 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").partitionBy("REASON").parquet(path)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_quarantine(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Quarantined plays read back; `schema` is that of the rows written, so a
+    feed without faults gives an empty table."""
+    return spark.read.schema(schema).parquet(path)

@@ -57,11 +57,27 @@ def test_win_probability_table(spark, tables):
     assert all(0 < r.LOG_LOSS < 5 for r in holdout.values())
 
 
-def test_fitted_weights_cover_credited_labels(spark, tables):
-    fitted = {r.EVENT_TYPE: r for r in models.fit_label_weights(spark, tables).collect()}
-    counts = jobs.player_label_breakdown(spark, tables).groupBy("EVENT_TYPE").count().collect()
-    assert {r.EVENT_TYPE for r in counts} >= set(fitted)
-    assert all(-1 <= r.FITTED_WEIGHT <= 1 for r in fitted.values())
+def test_every_credited_label_has_a_fitted_weight(spark, tables):
+    fitted = {r.EVENT_TYPE: r.FITTED_WEIGHT for r in models.fit_label_weights(spark, tables).collect()}
+    credited = {r.EVENT_TYPE for r in jobs.player_label_breakdown(spark, tables).select("EVENT_TYPE").distinct().collect()}
+    assert set(fitted) >= credited
+    assert all(0 < abs(w) <= 1 for w in fitted.values())
+
+
+def test_possession_after_each_kind_of_play(spark):
+    """Made-up plays of one period, with the side that has the ball after each."""
+    from crunchtime.operators.possession import play_possession
+    from fixtures import play_row, plays_frame
+
+    cases = [
+        (12, 0, {}, "Unknown"), (2, 4, {}, "Loose"), (4, 5, {}, "Visitor"), (5, 5, {}, "Home"), (6, 4, {}, "Home"), (1, 4, {}, "Visitor"),
+        (3, 5, dict(VISITORDESCRIPTION="Low Free Throw 1 of 2", SCORE="1 - 2"), "Visitor"),
+        (3, 5, dict(VISITORDESCRIPTION="MISS Low Free Throw 2 of 2"), "Loose"),
+        (10, 4, dict(PLAYER1_TEAM_ID=1, PLAYER3_TEAM_ID=2), "Visitor"),
+    ]
+    rows = [play_row(GAME_ID="G", EVENTNUM=i, PERIOD=1, EVENTMSGTYPE=k, PERSON1TYPE=p, **more) for i, (k, p, more, _) in enumerate(cases)]
+    got = {r.EVENTNUM: r.POSSESSION for r in play_possession(plays_frame(spark, rows)).collect()}
+    assert got == {i: side for i, (*_, side) in enumerate(cases)}
 
 
 def test_approximate_summaries(spark, tables):
@@ -134,14 +150,14 @@ def test_win_probability_table_equals_a_count_by_hand(spark):
         for _, num, period, seconds, margin in sorted(d for d in distinct if d[0] == game):
             if margin is not None:
                 filled = 0 if margin == "TIE" else int(margin)
-            state = (min(period, 5), bin_of(seconds), max(-20, min(20, filled or 0)))
+            state = (min(period, 5), bin_of(seconds), max(-20, min(20, filled or 0)), "Unknown")
             if state[1] < 0 or game not in home_win:
                 continue
             n, wins = cells.get(state, (0, 0))
             cells[state] = (n + 1, wins + home_win[game])
     base = sum(w for _, w in cells.values()) / sum(n for n, _ in cells.values())
     table = WP.fit_table(WP.game_states(plays_frame(spark, rows)), games).collect()
-    got = {(r.PHASE, r.TIME_BIN, r.MARGIN_BIN): (r.N_PLAYS, r.HOME_WINS, r.HOME_WIN_PROB) for r in table}
+    got = {(r.PHASE, r.TIME_BIN, r.MARGIN_BIN, r.POSSESSION): (r.N_PLAYS, r.HOME_WINS, r.HOME_WIN_PROB) for r in table}
     assert set(got) == set(cells)
     for state, (n, wins) in cells.items():
         assert got[state][:2] == (n, wins), state

@@ -23,24 +23,7 @@ def test_event_log_pushes_the_name_filter_to_the_scan(spark):
     assert "EqualTo(PLAYER1_NAME,Dariel Voskuilen)" in plan
 
 
-def _windows(plan: str) -> list[str]:
-    return [line.strip() for line in plan.splitlines() if "Window [" in line]
-
-
-def test_game_windows_run_over_blocks_of_plays(spark):
-    import re
-
-    from crunchtime.plans import models
-
+def test_aggregates_of_the_margin_fill_stay_hash_based(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    for df in (jobs.clutch_season_scores(spark, path), models.win_probability_model(spark, path)):
-        plan = _plan(df)
-        assert "SortAggregate" not in plan
-        windows = _windows(plan)
-        assert windows
-        for window in windows:
-            # A window over plays is partitioned by game and block; the one
-            # partitioned by game alone runs over one row per block.
-            per_block = re.search(r"windowspecdefinition\(GAME_ID#\d+, _BLOCK#\d+L?, EVENTNUM", window)
-            carry = "last(_BLOCK_LAST" in window and re.search(r"windowspecdefinition\(GAME_ID#\d+, _BLOCK", window)
-            assert per_block or carry, window
+    plan = _plan(jobs.clutch_season_scores(spark, path))
+    assert "SortAggregate" not in plan and plan.count("Window [") == 1

@@ -7,7 +7,7 @@ import pytest
 
 from crunchtime.plans import jobs
 from crunchtime.sources import csv_files, exports
-from fixtures import GOLDEN_COLUMNS, golden_rows, plays_frame
+from fixtures import GOLDEN_COLUMNS, golden_rows, play_row, plays_frame
 from support import assert_same_rows, spark_rows
 
 
@@ -90,3 +90,9 @@ def test_quarantine_is_written(spark, scratch):
     rows = jobs.validate_plays(spark, path, out).collect()
     assert {r.REASON for r in rows} <= {"bad_clock", "bad_margin", "unknown_week"}
     assert os.path.isdir(out)
+
+
+def test_a_feed_without_faults_gives_an_empty_quarantine(spark, scratch):
+    rows = [play_row(GAME_ID="G1", EVENTNUM=1, WEEK_OF_SEASON=3, PERIOD=4, PCTIMESTRING="2:00", SCOREMARGIN="TIE")]
+    plays_frame(spark, rows).write.parquet(os.path.join(scratch, "plays.parquet"))
+    assert jobs.validate_plays(spark, scratch, os.path.join(scratch, "quarantine")).collect() == []
