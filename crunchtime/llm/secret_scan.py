@@ -99,7 +99,7 @@ def redact(documents: DataFrame, findings: DataFrame, key: str = "doc_id") -> Da
     columns = documents.columns
 
     @F.udf("string")
-    def cover(text: str | None, found: list) -> str | None:
+    def cover(text, found):
         return masked(text, [(s["start"], s["end"], s["kind"]) for s in found]) if text and found else text
 
     hit = findings.where(F.size("findings") > 0).select(key, "findings").dropDuplicates([key]).withColumnsRenamed({key: "_key", "findings": "_found"})
