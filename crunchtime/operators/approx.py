@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crunchtime.sources.workspace import written
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -36,10 +38,10 @@ def approx_quantiles(scores: DataFrame, value: str, quantiles=QUANTILES, accurac
 def frequent_ids(credited: DataFrame, key: str = "PLAYER_ID", share: float = 0.0075) -> DataFrame:
     """Ids holding more than `share` of all rows, one row each.
 
-    Counts per id are combined map-side, and the total is a scalar subquery,
+    Counts per id are combined map-side and written once; the total is their sum,
     so no row set passes through the driver. With the default share of 0.75%
     every id above 1% is reported and none below 0.5%.
     """
-    per_id = credited.groupBy(key).agg(F.count(F.lit(1)).alias("_N"))
-    total = credited.select(F.count(F.lit(1))).scalar()
+    per_id = written(credited.groupBy(key).agg(F.count(F.lit(1)).alias("_N")), "counts")
+    total = per_id.select(F.sum("_N")).scalar()
     return per_id.where(F.col("_N") > total * F.lit(share)).select(key)

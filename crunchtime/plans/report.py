@@ -17,19 +17,25 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crunchtime.operators import aggregate as A
+from crunchtime.operators import rank as R
 from crunchtime.plans import scoring
 from crunchtime.sources.csv_files import read_play_files
 from crunchtime.sources.tables import read_plays
+from crunchtime.sources.workspace import written
 
 DEFAULT_PLAYER = "Dariel Voskuilen"
 
 
-def report_frames(plays: DataFrame, player: str) -> dict[str, DataFrame]:
-    """The three reports, as lazy DataFrames, in printing order."""
+def report_frames(plays: DataFrame, player: str, seasons: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three reports, as lazy DataFrames, in printing order. `seasons` are
+    the season scores, if the caller has them stored already."""
+    seasons = scoring.ClutchScoring(plays).season_scores() if seasons is None else seasons
+    careers = R.career_leaderboard(A.named_players(A.career_totals(seasons)))
     return {
         "event_log": scoring.player_event_log(plays, player),
-        "season_top10": scoring.season_leaderboard(plays),
-        "career_top100": scoring.career_leaderboard(plays),
+        "season_top10": scoring.as_double(R.season_leaderboard(seasons).select(*scoring.SEASON_SCORE_COLUMNS), "Total_eWPA", "Adjusted_eWPA"),
+        "career_top100": scoring.as_double(careers.select(*scoring.CAREER_COLUMNS), "Total_ClutchScore"),
     }
 
 
@@ -37,7 +43,7 @@ def combined_report(plays: DataFrame, player: str = DEFAULT_PLAYER) -> DataFrame
     """The three reports in one long table: REPORT, PLAYER_ID, PLAYER_NAME,
     SEASON_TYPE, EVENT_TYPE and VALUE (credit, adjusted season score or
     career score)."""
-    frames = report_frames(plays, player)
+    frames = report_frames(plays, player, written(scoring.ClutchScoring(plays).season_scores(), "season-scores"))
     log = frames["event_log"].select(
         F.lit("event_log").alias("REPORT"), "PLAYER_ID", "PLAYER_NAME", "SEASON_TYPE", "EVENT_TYPE",
         F.col("eWPA").alias("VALUE"),

@@ -5,9 +5,9 @@ import os
 
 import pytest
 
-from crunchtime.plans import jobs
+from crunchtime.plans import jobs, report
 from crunchtime.sources import csv_files, exports
-from fixtures import GOLDEN_COLUMNS, golden_rows, play_row, plays_frame
+from fixtures import GOLDEN_COLUMNS, PLAYS_COLUMNS, golden_rows, play_row, plays_frame
 from support import assert_same_rows, spark_rows
 
 
@@ -96,3 +96,14 @@ def test_a_feed_without_faults_gives_an_empty_quarantine(spark, scratch):
     rows = [play_row(GAME_ID="G1", EVENTNUM=1, WEEK_OF_SEASON=3, PERIOD=4, PCTIMESTRING="2:00", SCOREMARGIN="TIE")]
     plays_frame(spark, rows).write.parquet(os.path.join(scratch, "plays.parquet"))
     assert jobs.validate_plays(spark, scratch, os.path.join(scratch, "quarantine")).collect() == []
+
+
+@pytest.mark.parametrize("folder", [False, True])
+def test_the_command_line_report_prints_three_parts(spark, scratch, capsys, folder):
+    path = os.path.join(scratch, "plays.csv")
+    names = [name for name, _ in PLAYS_COLUMNS]
+    _write_csv(path, names, [dict(zip(names, row)).values() for row in golden_rows()])
+    report.main([scratch if folder else path, "--player", "Ada"])
+    printed = capsys.readouterr().out
+    assert "Clutch plays of Ada" in printed and "Top 10 season" in printed and "Top 100 career" in printed
+    assert printed.count("Ada") > 3 and "HOMEDESCRIPTION" in printed
