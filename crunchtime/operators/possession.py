@@ -11,13 +11,18 @@ HOME, VISITOR, LOOSE, UNKNOWN = "Home", "Visitor", "Loose", "Unknown"
 LAST_FREE_THROWS = ("FREE THROW 1 OF 1", "FREE THROW 2 OF 2", "FREE THROW 3 OF 3")
 
 
+def own_side() -> Column:
+    """The side of a play's first player or team; null when it has neither."""
+    return F.when(F.col("PERSON1TYPE").isin(2, 4), F.lit(HOME)).when(F.col("PERSON1TYPE").isin(3, 5), F.lit(VISITOR))
+
+
 def decided_side() -> Column:
     """The side a play gives the ball to, or Loose; null if it decides nothing.
 
     After a made shot, a turnover or the last free throw, if made, the other
     side has the ball; after a miss nobody has. A rebound gives it to the
     rebounding side, a jump ball to the side that takes the tip."""
-    side = F.when(F.col("PERSON1TYPE").isin(2, 4), F.lit(HOME)).when(F.col("PERSON1TYPE").isin(3, 5), F.lit(VISITOR))
+    side = own_side()
     other = F.when(side == HOME, F.lit(VISITOR)).when(side == VISITOR, F.lit(HOME))
     text = F.upper(F.concat_ws(" | ", "HOMEDESCRIPTION", "VISITORDESCRIPTION"))
     last = F.lit(False)

@@ -84,13 +84,13 @@ WEIGHTS_VALUES = """
 """
 
 
-def scoring_ctes(side_aware: bool = False, missed_two_clutch: str = "0") -> str:
+def scoring_ctes(side_aware: bool = False, missed_two_clutch: str = "0", source: str = "plays") -> str:
     """CTEs from raw plays to credited slot rows: late, filled, clutch, kw,
     labels, classified, exploded, weighted, attributed, slots, credited."""
     return f"""
 WITH late AS (
     SELECT *, {MARGIN_SQL} AS M, {CLOCK_SQL} AS SECS, {SEASON_SQL} AS SEASON_TYPE
-    FROM plays WHERE PERIOD >= 4
+    FROM {source} WHERE PERIOD >= 4
 ),
 filled AS (SELECT *, {FILL_SQL} AS FM FROM late),
 clutch AS (
