@@ -1,17 +1,15 @@
 """Parquet exports: per-player event logs and quarantined plays.
 
-The event logs are partitioned by PLAYER_ID on disk. Before writing, rows
-are hash-partitioned by (PLAYER_ID, salt), the salt taken from the game, so
-each player's rows are written by at most SALT_BUCKETS tasks (bounding the
-number of files per player folder) and a player who appears in a large share
-of all plays is still written by several tasks in parallel. Files are capped
-in size by record count.
+The event logs are partitioned by PLAYER_ID on disk. Before writing, rows are
+rebalanced by PLAYER_ID: adaptive execution packs the players with few rows
+into common tasks and splits one with many over as many tasks as their size
+asks for, so a player who appears in a large share of all plays is never
+written by one task. Files are capped in size by record count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EVENT_LOG_COLUMNS = (
@@ -30,16 +28,14 @@ EVENT_LOG_COLUMNS = (
 )
 
 MAX_RECORDS_PER_FILE = 1_000_000
-SALT_BUCKETS = 16
 
 
 def write_event_logs(rows: DataFrame, path: str) -> None:
     """Writes slot rows into `path`, one sub-folder per PLAYER_ID, replacing
     earlier output."""
-    salt = F.pmod(F.xxhash64("GAME_ID"), F.lit(SALT_BUCKETS))
     (
         rows.select(*EVENT_LOG_COLUMNS)
-        .repartition(F.col("PLAYER_ID"), salt)
+        .hint("rebalance", "PLAYER_ID")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("PLAYER_ID")

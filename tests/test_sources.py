@@ -4,6 +4,7 @@ import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from crunchtime.plans import jobs, report
 from crunchtime.sources import csv_files, exports
@@ -71,7 +72,6 @@ def test_event_logs_split_by_player(spark, scratch):
     assert again.count() == first_count
     assert any(name.startswith("PLAYER_ID=") for name in os.listdir(out))
     # The first hundred rows of a name, in play order, are that name's event log.
-    from pyspark.sql import functions as F
 
     name = "Dariel Voskuilen"
     log = (
@@ -107,3 +107,21 @@ def test_the_command_line_report_prints_three_parts(spark, scratch, capsys, fold
     printed = capsys.readouterr().out
     assert "Clutch plays of Ada" in printed and "Top 10 season" in printed and "Top 100 career" in printed
     assert printed.count("Ada") > 3 and "HOMEDESCRIPTION" in printed
+
+
+def test_a_player_with_most_rows_is_written_by_several_tasks(spark, scratch):
+    """Made-up slot rows, nine tenths of them of one player."""
+    player = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(F.lit(77))
+    values = {"PLAYER_ID": player, "GAME_ID": F.sha2(F.col("id").cast("string"), 256), "EVENTNUM": F.lit(1)}
+    fields = {f.name: f.dataType for f in exports.EVENT_LOG_SCHEMA}
+    rows = spark.range(0, 40_000, 1, 8).select(*(values.get(c, F.lit(None)).cast(fields[c]).alias(c) for c in exports.EVENT_LOG_COLUMNS))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "256k")
+    try:
+        exports.write_event_logs(rows.where("PLAYER_ID % 1000 = 0 OR PLAYER_ID = 77"), scratch)
+    finally:
+        spark.conf.set(setting, before)
+    assert exports.read_event_logs(spark, scratch).where("PLAYER_ID = 77").count() == 36_000
+    assert len([n for n in os.listdir(os.path.join(scratch, "PLAYER_ID=77")) if n.endswith(".parquet")]) > 1
+    assert len([n for n in os.listdir(os.path.join(scratch, "PLAYER_ID=1000")) if n.endswith(".parquet")]) == 1
