@@ -113,13 +113,15 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest inner products.
 
     Both tables are (id, vector) with whole-number components. Vectors that are
-    null take no part; rows with the query's own id are no candidates."""
-    queries, vectors = (stored(t.where("id IS NOT NULL AND vector IS NOT NULL").select("id", "vector"), "vectors") for t in (queries, vectors))
+    null take no part; rows with the query's own id are no candidates. A row
+    that is stored several times counts once; different vectors under one id
+    are ranked each on its own."""
+    queries, vectors = (stored(t.where("id IS NOT NULL AND vector IS NOT NULL").select("id", "vector").distinct(), "vectors") for t in (queries, vectors))
     blocks, groups = max(1, -(-vectors.count() // BLOCK_ROWS)), max(1, -(-queries.count() // QUERY_ROWS))
     block, group = F.expr(f"pmod(xxhash64(id), {blocks})"), F.expr(f"pmod(xxhash64(id), {groups})")
     asked = queries.select("id", "vector", group.alias("g"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("b"))
     held = vectors.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("g"), block.cast("int").alias("b"))
     pairs = asked.withColumn("g", F.col("g").cast("int")).groupBy("g", "b").cogroup(held.groupBy("g", "b"))
-    found = pairs.applyInArrow(_searcher(k), "query_id long, vec_id long, score long").distinct()
+    found = pairs.applyInArrow(_searcher(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

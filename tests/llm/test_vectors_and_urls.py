@@ -32,6 +32,20 @@ def test_top_k_equals_a_full_scan(spark, monkeypatch, rows):
     assert vector_search.top_k(table.limit(0), table).count() == 0
 
 
+def test_repeated_rows_take_no_place_among_the_nearest(spark):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(1, 31)], "id long, vector array<long>")
+    repeated = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(25)))).drop("copy")
+    found = vector_search.top_k(repeated.where("id = 1"), repeated, 20).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, rank, 31 - rank, 32 - rank) for rank in range(1, 21)]
+
+
+def test_different_vectors_under_one_id_are_ranked_each(spark):
+    rows = [(1, [1, 1]), (2, [5, 0]), (2, [0, 5]), (3, [4, 0]), (4, [3, 0])]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = vector_search.top_k(table.where("id = 1"), table, 3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, 5), (1, 2, 2, 5), (1, 3, 3, 4)]
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("spam", "bad.example.com", True, day(5)), ("spam", "bad.example.com", False, day(10)), ("ads", "example.com", True, day(1)),
