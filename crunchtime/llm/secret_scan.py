@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -66,6 +66,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, kind)], names=["blob", "findings"])
 
 
+def _blob() -> Column:
+    """The SHA-256 of a row's text; a null text counts as an empty one."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+
+
 def _ledger(spark, folder: str, version: str) -> DataFrame:
     """(blob, findings) known for a version; empty before the first scan."""
     try:
@@ -82,8 +87,7 @@ def scan_versions(versions: DataFrame, ledger_folder: str, key: str = "doc_id",
     The key names a path or a version of one; it may repeat or be null. A null
     text counts as an empty one. Texts cross the network once, to the blobs
     that need a scan; everything joined back is narrow."""
-    body = F.coalesce("text", F.lit("")).cast("binary")
-    held = versions.select(F.col(key).alias("key"), F.unhex(F.sha2(body, 256)).alias("blob"), "text")
+    held = versions.select(F.col(key).alias("key"), _blob().alias("blob"), "text")
     paths = held.select("key", "blob")
     known = _ledger(versions.sparkSession, ledger_folder, version).select("blob")
     chosen = paths.join(known, "blob", "left_anti").groupBy("blob").agg(F.min("key").alias("key")).hint("shuffle_hash")
@@ -95,14 +99,17 @@ def scan_versions(versions: DataFrame, ledger_folder: str, key: str = "doc_id",
 
 def redact(documents: DataFrame, findings: DataFrame, key: str = "doc_id") -> DataFrame:
     """`documents` with every found secret replaced by its kind in angle
-    brackets. `findings` (key, findings) comes from `scan_versions`."""
+    brackets. `findings` (key, blob, findings) comes from `scan_versions`.
+
+    Findings belong to a text, so rows that share a key, or have none, are each
+    masked by what was found in their own text."""
     columns = documents.columns
 
     @F.udf("string")
     def cover(text, found):
         return masked(text, [(s["start"], s["end"], s["kind"]) for s in found]) if text and found else text
 
-    hit = findings.where(F.size("findings") > 0).select(key, "findings").dropDuplicates([key]).withColumnsRenamed({key: "_key", "findings": "_found"})
-    joined = documents.join(hit, documents[key].eqNullSafe(hit["_key"]), "left")
+    hit = findings.where(F.size("findings") > 0).select(F.col(key).alias("_key"), F.col("blob").alias("_blob"), F.col("findings").alias("_found")).dropDuplicates(["_key", "_blob"])
+    joined = documents.join(hit, documents[key].eqNullSafe(hit["_key"]) & (_blob() == hit["_blob"]), "left")
     text = F.when(F.col("_found").isNotNull(), cover("text", "_found")).otherwise(F.col("text"))
     return joined.withColumn("text", text).select(*columns)
