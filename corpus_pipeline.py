@@ -41,7 +41,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Drops the documents that repeat ten consecutive words of a benchmark item."""
     terms = phrase_index.item_terms(read_table(spark, sf_dir, "benchmark"))
     spans = phrase_index.find_phrases(phrase_index.build_index(docs, terms), terms)
-    return docs.join(stored(spans.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    contaminated = stored(spans.select("doc").distinct(), "contaminated")
+    return docs.join(contaminated, phrase_index.document_key() == contaminated["doc"], "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

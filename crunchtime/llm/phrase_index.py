@@ -1,7 +1,8 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index holds a posting (term, document, position) for every occurrence of a
-benchmark word in the corpus; other words are never asked for. Phrases are
+benchmark word in the corpus; other words are never asked for. A document is
+told apart by its id and text together, so ids may repeat or be null. Phrases are
 looked up from their rarest words: the two rarest words of each window, by
 their number of postings, must lie at the right distance in a document. What
 passes is compared with the postings of all the other words of the item.
@@ -30,6 +31,11 @@ def _terms(text: str) -> Column:
     return F.split(F.translate(padded, string.ascii_uppercase, string.ascii_lowercase), _SEPARATORS)
 
 
+def document_key() -> Column:
+    """A 64-bit hash of a row's text and doc_id, never null."""
+    return F.xxhash64(F.coalesce("text", F.lit("")), "doc_id")
+
+
 def item_terms(items: DataFrame) -> DataFrame:
     """(item_id, item, offset, term) for every word of every item.
 
@@ -41,12 +47,12 @@ def item_terms(items: DataFrame) -> DataFrame:
 
 
 def build_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Postings (term, doc_id, pos) of the words that occur in `terms`, in one
-    pass over the texts. Each document also has its empty last term, whose
-    position is its number of words."""
+    """Postings (term, doc, doc_id, pos) of the words that occur in `terms`, in one
+    pass over the texts; `doc` is the `document_key`. Each document also has its
+    empty last term, whose position is its number of words."""
     wanted = stored(terms.select("term").union(documents.sparkSession.range(1).select(F.xxhash64(F.lit("")))).distinct(), "vocabulary")
-    words = documents.select("doc_id", F.posexplode(_terms("text")).alias("pos", "word")).where("pos > 0")
-    return stored(words.select(F.xxhash64("word").alias("term"), "doc_id", (F.col("pos") - 1).alias("pos")).join(wanted, "term"), "postings")
+    words = documents.select(document_key().alias("doc"), "doc_id", F.posexplode(_terms("text")).alias("pos", "word")).where("pos > 0")
+    return stored(words.select(F.xxhash64("word").alias("term"), "doc", "doc_id", (F.col("pos") - 1).alias("pos")).join(wanted, "term"), "postings")
 
 
 def _anchors(index: DataFrame, terms: DataFrame, length: int) -> DataFrame:
@@ -64,7 +70,7 @@ def _anchors(index: DataFrame, terms: DataFrame, length: int) -> DataFrame:
 
 
 def find_phrases(index: DataFrame, terms: DataFrame, length: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
-    """(doc_id, item_id, start, end): where `length` consecutive words of an
+    """(doc, doc_id, item_id, start, end): where `length` consecutive words of an
     item occur, or all the words of a shorter item. The end is exclusive and
     overlapping windows of one occurrence are merged.
 
@@ -73,21 +79,21 @@ def find_phrases(index: DataFrame, terms: DataFrame, length: int = WINDOW_WORDS,
     anchors = stored(_anchors(index, terms, length), "anchors")
     shifts = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
     first = index.withColumnRenamed("term", "t1").join(anchors, "t1")
-    first = first.select("doc_id", "item", (F.col("pos") - F.col("o1")).alias("origin"), F.col("t2").alias("term"), "o2", shifts.alias("shift"))
-    first = first.withColumn("pos", F.col("origin") + F.col("o2") + F.col("shift"))
-    second = index.join(anchors.select(F.col("t2").alias("term")).distinct(), "term", "left_semi")
-    found = stored(first.join(second, ["doc_id", "term", "pos"]).select("doc_id", "item", "origin").distinct(), "candidates")
+    first = first.select("doc", "doc_id", "item", (F.col("pos") - F.col("o1")).alias("origin"), F.col("t2").alias("term"), "o2", shifts.alias("shift"))
+    first = first.withColumn("pos", F.col("origin") + F.col("o2") + F.col("shift")).distinct()
+    second = index.drop("doc_id").join(anchors.select(F.col("t2").alias("term")).distinct(), "term", "left_semi")
+    found = stored(first.join(second, ["doc", "term", "pos"]).select("doc", "doc_id", "item", "origin").distinct(), "candidates")
 
     words = stored(terms.distinct(), "items")
-    places = found.join(words, "item").select("doc_id", "item_id", "item", "origin", "offset", "term", shifts.alias("shift"))
+    places = found.join(words, "item").select("doc", "doc_id", "item_id", "item", "origin", "offset", "term", shifts.alias("shift"))
     places = places.withColumn("pos", F.col("origin") + F.col("offset") + F.col("shift"))
-    near = index.join(stored(found.select("doc_id").distinct(), "documents"), "doc_id", "left_semi")
-    hits = places.join(near, ["doc_id", "term", "pos"]).groupBy("doc_id", "item_id", "item", "origin", "offset").agg(F.min("pos").alias("pos"))
+    near = index.drop("doc_id").join(stored(found.select("doc").distinct(), "documents"), "doc", "left_semi")
+    hits = places.join(near, ["doc", "term", "pos"]).groupBy("doc", "doc_id", "item_id", "item", "origin", "offset").agg(F.min("pos").alias("pos"))
 
-    runs = hits.withColumn("run", F.col("offset") - F.row_number().over(Window.partitionBy("doc_id", "item_id", "item", "origin").orderBy("offset")))
-    spans = runs.groupBy("doc_id", "item_id", "item", "origin", "run").agg(F.count("*").alias("n"), F.min("pos").alias("start"), (F.max("pos") + 1).alias("end"))
+    runs = hits.withColumn("run", F.col("offset") - F.row_number().over(Window.partitionBy("doc", "doc_id", "item_id", "item", "origin").orderBy("offset")))
+    spans = runs.groupBy("doc", "doc_id", "item_id", "item", "origin", "run").agg(F.count("*").alias("n"), F.min("pos").alias("start"), (F.max("pos") + 1).alias("end"))
     sizes = words.groupBy("item").agg(F.least(F.max("offset") + 1, F.lit(length)).alias("least"))
-    return spans.join(sizes, "item").where("n >= least").select("doc_id", "item_id", "start", "end").distinct()
+    return spans.join(sizes, "item").where("n >= least").select("doc", "doc_id", "item_id", "start", "end").distinct()
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
@@ -96,15 +102,16 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = WIND
 
     n_hit counts the words inside any match; items_sha256 is the digest of the
     matching item_ids, sorted as strings and joined by commas. A null text has
-    no words. Rows that share a doc_id report the matches of them all."""
+    no words. Every row reports the matches of its own text, also where a doc_id
+    is null or repeated."""
     terms = item_terms(benchmark)
     index = build_index(documents, terms)
     spans = stored(find_phrases(index, terms, length), "matches")
-    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))))
-    words = spans.select("doc_id", "start", "end").distinct().withColumn("covered", covered).groupBy("doc_id").agg(F.sum("covered").alias("n_hit"))
-    items = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    totals = index.where(F.col("term") == F.xxhash64(F.lit(""))).select("doc_id", F.col("pos").cast("long").alias("n_words"))
-    report = totals.join(words.join(items, "doc_id"), "doc_id", "left")
+    words = spans.select("doc", "start", "end").distinct().withColumn("covered", covered).groupBy("doc").agg(F.sum("covered").alias("n_hit"))
+    items = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    totals = index.where(F.col("term") == F.xxhash64(F.lit(""))).select("doc", "doc_id", F.col("pos").cast("long").alias("n_words"))
+    report = totals.join(words.join(items, "doc"), "doc", "left")
     n_hit, names = F.coalesce("n_hit", F.lit(0)), F.coalesce(F.array_join("items", ","), F.lit(""))
     return report.select("doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"), F.sha2(names.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
