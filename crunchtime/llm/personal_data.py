@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -108,6 +109,10 @@ class Island(NamedTuple):
     features: np.ndarray
 
 
+#: An island and the kind of every true entity in it, by first atom and atom after the last.
+Case = tuple[Island, dict[tuple[int, int], int]]
+
+
 def _features(span: str, before: str, behind: str) -> list[bool]:
     digits = _digits(span)
     n, name, _, host = len(digits), *span.partition("@")
@@ -194,24 +199,36 @@ def _slope(island: Island, truth: dict[tuple[int, int], int], weights: np.ndarra
     return island.features.T @ (observed - chance)
 
 
+def _case(text: str, begin: int, end: int, spans: list[Span]) -> Case | None:
+    """An island with its true segmentation; None if it is long or has no candidates."""
+    island = read_island(text, begin, end)
+    place = {edge: i for i, edge in enumerate(island.edges)}
+    if island.first and len(island.edges) < 60:
+        return island, {(place[a], place[b]): KINDS.index(kind) for a, b, kind in spans if a in place and b in place}
+    return None
+
+
+def drawn_cases(texts: list[str], most: int) -> list[Case]:
+    """At most so many islands, drawn at random from all the texts and the same
+    ones on every run, labelled by the patterns and in the order of the texts."""
+    places = np.fromiter(((n, *place) for n, text in enumerate(texts) for place in islands(text)), np.dtype((np.int32, 3)))
+    patterns = cache(lambda n: find_patterns(texts[n]))
+    drawn: dict[int, Case] = {}
+    for k in np.random.default_rng(3).permutation(len(places)):
+        if len(drawn) >= most:
+            break
+        n, begin, end = places[k].tolist()
+        case = _case(texts[n], begin, end, [s for s in patterns(n) if begin <= s[0] and s[1] <= end])
+        if case:
+            drawn[k] = case
+    return [drawn[k] for k in sorted(drawn)]
+
+
 def fit(texts: list[str], epochs: int = 12) -> np.ndarray:
     """Weights (features x kinds) from how the patterns label some texts."""
-    cases: list[tuple[Island, dict[tuple[int, int], int]]] = []
-
-    def add(text: str, begin: int, end: int, spans: list[Span]) -> None:
-        island = read_island(text, begin, end)
-        place = {edge: i for i, edge in enumerate(island.edges)}
-        if island.first and len(island.edges) < 60:
-            cases.append((island, {(place[a], place[b]): KINDS.index(kind) for a, b, kind in spans if a in place and b in place}))
-
-    for example, kind in EXAMPLES * 6:
-        add(example, 0, len(example), [(0, len(example), kind)] if kind else [])
-    for text in texts:
-        if len(cases) >= TRAINING_ISLANDS:
-            break
-        found = find_patterns(text)
-        for begin, end in islands(text):
-            add(text, begin, end, [s for s in found if begin <= s[0] and s[1] <= end])
+    examples = [_case(example, 0, len(example), [(0, len(example), kind)] if kind else []) for example, kind in EXAMPLES * 6]
+    cases = [case for case in examples if case]
+    cases += drawn_cases(texts, TRAINING_ISLANDS - len(cases))
     weights = np.zeros((cases[0][0].features.shape[1], len(KINDS)))
     squares = np.full_like(weights, 1e-6)
     shuffle = np.random.default_rng(3)
