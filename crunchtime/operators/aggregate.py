@@ -63,6 +63,24 @@ def season_year_totals(credited: DataFrame, games: DataFrame, cfg: ScoringConfig
     return importance_adjustment(totals, cfg)
 
 
+CUBE_COLUMNS = ("SEASON", "SEASON_TYPE", "TEAM_ID", "EVENT_TYPE")
+
+
+def score_cube(credited_with_team: DataFrame, games: DataFrame) -> DataFrame:
+    """N_CREDITS and Total_eWPA for every subset of season, season type, team and
+    label, told apart by GROUPED_BY, the subset's columns joined by commas.
+
+    A null in a column that GROUPED_BY names is a null of the data; in any other
+    it stands for all values. Credits are summed per finest group first, so only
+    these sums are copied for the sixteen subsets."""
+    per_game = credited_with_team.groupBy("GAME_ID", "SEASON_TYPE", "TEAM_ID", "EVENT_TYPE").agg(F.count(F.lit(1)).alias("N"), F.sum("eWPA").alias("SUM"))
+    finest = per_game.join(games.select("GAME_ID", "SEASON"), "GAME_ID").groupBy(*CUBE_COLUMNS).agg(F.sum("N").alias("N"), F.sum("SUM").alias("SUM"))
+    named = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS))
+    cubed = finest.cube(*CUBE_COLUMNS).agg(named.alias("GROUPED_BY"), F.sum("N").alias("N_CREDITS"), F.sum("SUM").alias("Total_eWPA"))
+    # Without any credits, the grand total alone would be left, as a sum of nothing.
+    return cubed.where("N_CREDITS IS NOT NULL").select("GROUPED_BY", *CUBE_COLUMNS, "N_CREDITS", "Total_eWPA")
+
+
 def team_totals(credited_with_team: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clutch credit per (TEAM_ID, SEASON_TYPE); credits without a team drop."""
     totals = (
