@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crunchtime.llm import byte_bpe, near_duplicates, personal_data, phrase_index, quality, secret_scan, token_counts, toxicity, vector_search
+from crunchtime.llm import byte_bpe, near_duplicates, personal_data, phrase_index, quality, secret_scan, token_counts, token_files, toxicity, vector_search
 from crunchtime.llm.samples import labelled_sample
 from crunchtime.llm.spans import report
 from crunchtime.sources.tables import read_table
@@ -91,3 +91,12 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 vectors closest to every 20th one by exact inner product."""
     vectors = read_table(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), vector_search.whole_components("embedding").alias("vector"))
     return vector_search.top_k(vectors.where("id % 20 = 0"), vectors, 20)
+
+
+def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from
+    the compressed files that this run writes."""
+    folder = fresh_folder(spark, "token-files")
+    token_files.write_tokens(read_table(spark, tables, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))

@@ -36,7 +36,7 @@ def whole_components(vector: str, scale: int = SCALE) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _exact_type(queries: np.ndarray, rows: np.ndarray) -> type:
+def exact_type(queries: np.ndarray, rows: np.ndarray) -> type:
     """A number type in which every inner product is exact."""
     most = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * max(rows.shape[1], 1)
     return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
@@ -82,7 +82,7 @@ class Block:
                 return best, scores
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """Equally wide rows; a shorter vector counts as padded with zeros."""
     lists = vectors.combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
@@ -98,8 +98,8 @@ def _searcher(k: int):
         found = [(np.empty(0, np.int64),) * 3]
         if len(queries) and len(vectors):
             width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, vectors))
-            asked, rows = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
-            kind = _exact_type(asked, rows)
+            asked, rows = matrix(queries["vector"], width), matrix(vectors["vector"], width)
+            kind = exact_type(asked, rows)
             block = Block(vectors["id"].to_numpy(), rows.astype(kind))
             for own, query in zip(queries["id"].to_numpy().tolist(), asked.astype(kind)):
                 best, scores = block.search(own, query, k)
