@@ -34,7 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: White space after another character. U+001C to U+001F are no white space
 #: to the split pattern, though Python counts them as such.
 SETTLED = re.compile(r"(?<=[\S\x1c-\x1f])[^\S\x1c-\x1f]")
-LEAF_CHARACTERS = 8_192
+#: A run of white space so long that the split pattern could overflow its stack.
+LONG_SPACES = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+LEAF_CHARACTERS = 512
 WINDOW_CHARACTERS = 32
 
 
@@ -50,7 +52,15 @@ class Codec:
         return self._encode(text, 0, len(text))
 
     def _plain(self, text: str) -> np.ndarray:
-        return np.array(self._merge.encode_ordinary(text), dtype="<u4")
+        """The ids of a short text. A long run of white space, without its last
+        character if more follows, is one match of the split pattern."""
+        ids, at = [], 0
+        for run in LONG_SPACES.finditer(text) if len(text) >= 10_000 else ():
+            end = run.end() - (run.end() < len(text))
+            ids += self._merge.encode_ordinary(text[at : run.start()])
+            ids += self._merge._encode_single_piece(text[run.start() : end])
+            at = end
+        return np.array(ids + self._merge.encode_ordinary(text[at:]), dtype="<u4")
 
     def _encode(self, text: str, begin: int, end: int) -> np.ndarray:
         if end - begin <= self._leaf:

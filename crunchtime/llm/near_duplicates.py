@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crunchtime.llm.components import connected_components
-from crunchtime.llm.storage import stored
+from crunchtime.llm.storage import quoted, stored
 from crunchtime.llm.words import join_texts, mix, shingle_sets, slices, split_words
 
 BANDS = 24
@@ -72,6 +72,13 @@ def _sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
     return shingle_sets(split_words(data, starts), len(texts), width)
 
 
+def _digest(shingles: np.ndarray) -> bytes | None:
+    """16 bytes that tell a shingle set apart; none for an empty set."""
+    if not len(shingles):
+        return None
+    return mix(shingles).sum().tobytes() + (mix(shingles ^ np.uint64(11)) | np.uint64(1)).sum().tobytes()
+
+
 def _sketcher(width: int, bands: int, rows: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +86,11 @@ def _sketcher(width: int, bands: int, rows: int) -> Callable:
                 sets = _sets(texts, width)
                 keys = band_keys(sketch(sets, bands * rows), bands, rows)
                 ends = np.arange(0, bands * (len(sets) + 1), bands, dtype=np.int32)
-                digests = [x[:2].tobytes() if not len(x) else mix(x).sum().tobytes() + (mix(x ^ np.uint64(11)) | np.uint64(1)).sum().tobytes() for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array([len(x) for x in sets], pa.int64()),
-                        pa.array([d or None for d in digests], pa.binary()),
+                        pa.array(map(_digest, sets), pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
                     ],
                     names=["id", "n_shingles", "digest", "bands"],
@@ -137,7 +143,8 @@ def _forest(ids: list[int], pairs: Iterator[tuple[int, int]]) -> list[tuple[int,
 
 
 def _verifier(width: int, percent: int) -> Callable:
-    """Reads rows sorted by group and compares the sets of each group."""
+    """Reads rows sorted by group and compares the sets of each group. A text
+    whose set isn't the one that stands for its id is left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets, pivots, links = None, [], [], [], []
@@ -155,11 +162,12 @@ def _verifier(width: int, percent: int) -> Callable:
         for batch in batches:
             for part, texts in slices(batch):
                 groups = zip(part.column(0).to_pylist(), part.column(1).to_pylist())
-                for group, id_, pivot, own in zip(groups, part.column(2).to_pylist(), part.column(3).to_pylist(), _sets(texts, width)):
+                for group, id_, pivot, digest, own in zip(groups, *(part.column(c).to_pylist() for c in (2, 3, 4)), _sets(texts, width)):
                     if group != key:
                         flush()
                         key = group
-                    ids.append(id_), sets.append(own), pivots.append(pivot)
+                    if _digest(own) == digest:
+                        ids.append(id_), sets.append(own), pivots.append(pivot)
             yield out()
         flush()
         yield out()
@@ -169,8 +177,8 @@ def _verifier(width: int, percent: int) -> Callable:
 
 def _compare(texts: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links inside every (cluster, part) of `placed` (id, cluster,
-    part, pivot)."""
-    rows = texts.join(placed, "id").select("cluster", "part", "id", "pivot", "text")
+    part, pivot, digest)."""
+    rows = texts.join(placed, "id").select("cluster", "part", "id", "pivot", "digest", "text")
     dealt = rows.repartition("cluster", "part").sortWithinPartitions("cluster", "part")
     return dealt.mapInArrow(_verifier(width, percent), "a long, b long")
 
@@ -183,14 +191,14 @@ def _clusters(classes: DataFrame) -> DataFrame:
 
 
 def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    members = _clusters(classes).join(classes.select("id", "n_shingles"), "id")
+    members = _clusters(classes).join(classes.select("id", "n_shingles", "digest"), "id")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("s") / BLOCK_SHINGLES))
     members = members.join(sizes.select("cluster", blocks.alias("blocks")), "cluster")
-    members = stored(members.select("id", "cluster", "blocks", F.expr("pmod(xxhash64(id), blocks)").alias("block")), "clusters")
+    members = stored(members.select("id", "cluster", "digest", "blocks", F.expr("pmod(xxhash64(id), blocks)").alias("block")), "clusters")
 
     whole = F.expr("CASE WHEN block = 0 THEN sequence(0L, blocks - 1) ELSE array(block) END")
-    first = members.select("id", "cluster", "block", F.explode(whole).alias("part")).select("id", "cluster", "part", (F.col("block") == 0).alias("pivot"))
+    first = members.select("id", "cluster", "digest", "block", F.explode(whole).alias("part")).select("id", "cluster", "digest", "part", (F.col("block") == 0).alias("pivot"))
     links = stored(_compare(texts, first, width, percent), "links")
     large = members.where("blocks > 1")
     if large.isEmpty():
@@ -202,9 +210,9 @@ def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
     outside = labels.join(main, ["cluster", "label"], "left_anti")
     counts = outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("rest"))
     rest = F.expr("pmod(xxhash64(id, 1), rest)")
-    pivots = outside.join(counts, "cluster").select("id", "cluster", rest.alias("r"), "blocks", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("b"), F.lit(True).alias("pivot"))
-    others = labels.join(counts, "cluster").select("id", "cluster", F.explode(F.expr("sequence(0L, rest - 1)")).alias("r"), "blocks", F.col("block").alias("b"), F.lit(False).alias("pivot"))
-    placed = pivots.union(others).select("id", "cluster", F.expr("r * blocks + b").alias("part"), "pivot")
+    pivots = outside.join(counts, "cluster").select("id", "cluster", "digest", rest.alias("r"), "blocks", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("b"), F.lit(True).alias("pivot"))
+    others = labels.join(counts, "cluster").select("id", "cluster", "digest", F.explode(F.expr("sequence(0L, rest - 1)")).alias("r"), "blocks", F.col("block").alias("b"), F.lit(False).alias("pivot"))
+    placed = pivots.union(others).select("id", "cluster", "digest", F.expr("r * blocks + b").alias("part"), "pivot")
     return links.union(stored(_compare(texts, placed, width, percent), "links"))
 
 
@@ -242,11 +250,12 @@ def drop_duplicates(documents: DataFrame, **options) -> DataFrame:
     Of rows that share a doc_id one stays. Rows without a doc_id are kept.
     Options are those of `near_duplicates`."""
     groups = near_duplicates(documents, **options)
+    columns = quoted(documents.columns)
     counted = documents.groupBy("doc_id").agg(F.count("*").alias("copies")).where("copies > 1").select("doc_id")
     dropped = groups.where("id != component").select(F.col("id").alias("doc_id"))
     repeated = stored(counted.where("doc_id IS NOT NULL"), "repeated")
-    kept = documents.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(*documents.columns)
+    kept = documents.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(*columns)
     if repeated.isEmpty():
         return kept
     single = kept.join(repeated, "doc_id", "left_anti")
-    return single.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*documents.columns)
+    return single.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*columns)

@@ -51,7 +51,9 @@ def build_index(documents: DataFrame, terms: DataFrame) -> DataFrame:
     pass over the texts; `doc` is the `document_key`. Each document also has its
     empty last term, whose position is its number of words."""
     wanted = stored(terms.select("term").union(documents.sparkSession.range(1).select(F.xxhash64(F.lit("")))).distinct(), "vocabulary")
-    words = documents.select(document_key().alias("doc"), "doc_id", F.posexplode(_terms("text")).alias("pos", "word")).where("pos > 0")
+    # The key is taken before the words are laid out, or every word would hash the text again.
+    keyed = documents.select(document_key().alias("doc"), "doc_id", _terms("text").alias("words"))
+    words = keyed.select("doc", "doc_id", F.posexplode("words").alias("pos", "word")).where("pos > 0")
     return stored(words.select(F.xxhash64("word").alias("term"), "doc", "doc_id", (F.col("pos") - 1).alias("pos")).join(wanted, "term"), "postings")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from crunchtime.llm.spans import SPANS_TYPE, Span, masked, ordered
+from crunchtime.llm.storage import quoted, unused
 from crunchtime.llm.words import slices
 
 
@@ -59,9 +60,15 @@ def find_secrets(text: str) -> list[Span]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen: set[bytes] = set()
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
-        for part, texts in slices(batch):
+        # The copies of a blob arrive in one task; the first one is scanned.
+        fresh = []
+        for blob in batch.column(0).to_pylist():
+            fresh.append(blob not in seen)
+            seen.add(blob)
+        for part, texts in slices(batch.filter(pa.array(fresh, pa.bool_()))):
             found = [[{"kind": k, "start": a, "end": b} for a, b, k in find_secrets(str(t or b"", "utf-8", "replace"))] for t in texts]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, kind)], names=["blob", "findings"])
 
@@ -103,13 +110,13 @@ def redact(documents: DataFrame, findings: DataFrame, key: str = "doc_id") -> Da
 
     Findings belong to a text, so rows that share a key, or have none, are each
     masked by what was found in their own text."""
-    columns = documents.columns
+    key_, blob, found = (unused(documents, name) for name in ("found_key", "found_blob", "found_spans"))
 
     @F.udf("string")
     def cover(text, found):
         return masked(text, [(s["start"], s["end"], s["kind"]) for s in found]) if text and found else text
 
-    hit = findings.where(F.size("findings") > 0).select(F.col(key).alias("_key"), F.col("blob").alias("_blob"), F.col("findings").alias("_found")).dropDuplicates(["_key", "_blob"])
-    joined = documents.join(hit, documents[key].eqNullSafe(hit["_key"]) & (_blob() == hit["_blob"]), "left")
-    text = F.when(F.col("_found").isNotNull(), cover("text", "_found")).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*columns)
+    hit = findings.where(F.size("findings") > 0).select(F.col(key).alias(key_), F.col("blob").alias(blob), F.col("findings").alias(found)).dropDuplicates([key_, blob])
+    joined = documents.join(hit, documents[key].eqNullSafe(hit[key_]) & (_blob() == hit[blob]), "left")
+    text = F.when(F.col(found).isNotNull(), cover("text", found)).otherwise(F.col("text"))
+    return joined.withColumn("text", text).select(*quoted(documents.columns))

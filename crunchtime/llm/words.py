@@ -1,13 +1,14 @@
 """Vectorised word hashing over batches of UTF-8 text.
 
 A batch of documents is one byte buffer with a separator after every
-document. Prefix sums of a polynomial hash give the 64-bit hash of any byte
-range in constant time, so words, word prefixes and word shingles of a whole
-batch cost a few array passes and no Python loop over words.
+document. All words of a batch are hashed together, eight bytes at a time, so
+words, word prefixes and word shingles cost a few array passes; only very long
+words are hashed one by one.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,19 +16,15 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
-def _byte_values() -> np.ndarray:
-    values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
-
-
-_VALUES = _byte_values()
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
+#: Longer words are hashed one by one.
+_LONG_WORD = 64
+_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,42 +34,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown on demand."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
-            up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
-            up[0] = down[0] = 1
-            self.up, self.down = np.multiply.accumulate(up), np.multiply.accumulate(down)
-        return self.up[:n], self.down[:n]
-
-
-_powers = _Powers()
-
-
 class Words(NamedTuple):
     """Words of a batch in text order: hash, document number and byte range,
-    with the running hash that `prefix_hashes` needs."""
+    with the lower-case text that `prefix_hashes` needs."""
 
     hashes: np.ndarray
     document: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    running: np.ndarray
+    lower: np.ndarray
 
     def prefix_hashes(self, length: int) -> np.ndarray:
         """Hash of the first `length` bytes of every word (of all, if shorter)."""
-        return _range_hashes(self.running, self.start, np.minimum(self.start + length, self.end))
+        return _range_hashes(self.lower, self.start, np.minimum(self.start + length, self.end))
+
 
+def _range_hashes(lower: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte ranges, eight bytes of all of them at a time.
 
-def _range_hashes(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    _, down = _powers.upto(len(running))
-    return mix((running[end] - running[start]) * down[start])
+    Ranges of up to seven bytes never share a hash. `lower` ends with eight spare bytes."""
+    eights = np.ndarray(len(lower) - 7, dtype="<u8", buffer=lower, strides=(1,))
+    size = end - start
+    hashes = size.astype(np.uint64) << np.uint64(56)
+    left = np.flatnonzero(size <= _LONG_WORD)
+    for k in range(0, _LONG_WORD, 8):
+        if not len(left):
+            break
+        rest = size[left] - k
+        hashes[left] = mix(hashes[left] ^ (eights[np.minimum(start[left] + k, len(eights) - 1)] & _MASKS[np.minimum(rest, 8)]))
+        left = left[rest > 8]
+    for i in np.flatnonzero(size > _LONG_WORD).tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(lower[start[i] : end[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 def join_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,15 +79,13 @@ def join_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 def split_words(data: np.ndarray, starts: np.ndarray, separators: np.ndarray = _SPACES) -> Words:
     """Words of every text: maximal runs of bytes that are no separator, A-Z
     hashed as a-z."""
-    up, _ = _powers.upto(len(data) + 1)
-    running = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * up[: len(data)], out=running[1:])
+    lower = np.append(_LOWER[data], np.zeros(8, dtype=np.uint8))
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = ~separators[data]
     edges = np.diff(inside)
     start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     document = np.searchsorted(starts, start, side="right") - 1
-    return Words(_range_hashes(running, start, end), document, start, end, running)
+    return Words(_range_hashes(lower, start, end), document, start, end, lower)
 
 
 def shingle_sets(words: Words, documents: int, width: int) -> list[np.ndarray]:
@@ -106,7 +97,7 @@ def shingle_sets(words: Words, documents: int, width: int) -> list[np.ndarray]:
     counts = np.bincount(doc, minlength=documents)
     ends = np.cumsum(counts)
     rolled = np.zeros(len(h), dtype=np.uint64)
-    for k in range(width):
+    for k in range(min(width, len(h))):
         factor = mix(np.array([k + 1], dtype=np.uint64))[0] | np.uint64(1)
         rolled[: len(h) - k] += h[k:] * factor
     rolled = mix(rolled)
