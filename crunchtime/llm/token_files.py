@@ -18,8 +18,10 @@ A shard is a row of a Parquet table, so Spark commits and retries its writing:
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crunchtime.llm.byte_bpe import settled_after
+from crunchtime.llm.byte_bpe import SETTLED, settled_after
 from crunchtime.llm.words import slices
 
 END_ID = 2
@@ -40,6 +42,8 @@ PIECE_CHARACTERS = 1 << 16
 LEAST_PLACES = 8
 LEAST_SAVING = 0.005
 _BINS = 20
+KNOWN_RUNS = 500_000
+_CUTS = re.compile(f"(?={SETTLED.pattern})")
 
 
 def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,13 +114,22 @@ def _load(config: str) -> Tokenizer:
     return Tokenizer.from_str(config)
 
 
-def _encoded(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    """The ids of a text and the end id. A long text is encoded in pieces, cut where
-    a split match ends in any context, so memory stays bounded and the ids the same."""
+def _encoded(tokenizer: Tokenizer, text: str, known: dict[str, list[int]]) -> np.ndarray:
+    """The ids of a text and the end id.
+
+    The text is cut where a split match ends in any context, so its runs can be
+    encoded apart with the same ids; `known` keeps those of short runs. A long text
+    is taken in pieces, so memory stays bounded."""
     out, at = [], 0
     while at < len(text):
         cut = settled_after(text, at + PIECE_CHARACTERS, len(text)) if len(text) - at > PIECE_CHARACTERS else len(text)
-        out.append(np.array(tokenizer.encode_batch_fast([text[at:cut]], add_special_tokens=False)[0].ids, dtype=np.uint32))
+        runs = _CUTS.split(text[at:cut])
+        new = [run for run in set(runs) if run not in known]
+        fresh = dict(zip(new, (found.ids for found in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        out.append(np.fromiter(chain.from_iterable(known.get(run) or fresh[run] for run in runs), dtype=np.uint32))
+        if len(known) > KNOWN_RUNS:
+            known.clear()
+        known.update((run, ids) for run, ids in fresh.items() if len(run) <= 64)
         at = cut
     return np.concatenate([*out, np.array([END_ID], dtype=np.uint32)])
 
@@ -137,6 +150,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_path: str, shard_i
         tokenizer, part = _load(config.value), TaskContext.get().partitionId()
         terminals = max(tokenizer.get_vocab_size(), END_ID + 1)
         names, held, size, before = [], [], 0, 0
+        known: dict[str, list[int]] = {}
 
         def shard() -> pa.RecordBatch:
             rules, lengths, sequence = compress(np.concatenate(held), terminals)
@@ -147,7 +161,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_path: str, shard_i
         for batch in batches:
             for piece, texts in slices(batch):
                 for i, text in enumerate(texts):
-                    held.append(_encoded(tokenizer, str(text or b"", "utf-8", "replace")))
+                    held.append(_encoded(tokenizer, str(text or b"", "utf-8", "replace"), known))
                     names.append(piece.column(0).slice(i, 1))
                     size += len(held[-1])
                     if size >= shard_ids:
