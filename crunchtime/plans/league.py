@@ -1,5 +1,5 @@
 """Jobs on whole games and players: rebounds, box scores, deciding plays, runs,
-leads, pace, assists, recurring orders of plays, score totals at every level,
+leads, pace, assists, playing styles, recurring orders of plays, score totals at every level,
 and how clutch play compares with the rest and with the next season.
 
 Each takes a SparkSession and the folder of the league tables.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crunchtime.operators import aggregate, assist_network, box_score, classify, credit, game_flow, outcomes, reconcile, sequences, situation
+from crunchtime.operators import aggregate, archetypes, assist_network, box_score, classify, credit, game_flow, outcomes, reconcile, sequences, situation
 from crunchtime.plans.scoring import ClutchScoring, as_double
 from crunchtime.sources.tables import read_games, read_players, read_plays
 
@@ -22,6 +22,10 @@ def player_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_score.player_box_scores(read_plays(spark, data_dir), read_players(spark, data_dir))
 
 
+def player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archetypes.player_archetypes(player_box_scores(spark, data_dir))
+
+
 def clutch_shooting_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = read_plays(spark, data_dir)
     return box_score.shooting_split(plays, situation.clutch_plays(plays), read_players(spark, data_dir))
