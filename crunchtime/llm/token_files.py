@@ -21,7 +21,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crunchtime.llm.byte_bpe import SETTLED, settled_after
+from crunchtime.llm.byte_bpe import settled_after
 from crunchtime.llm.words import slices
 
 END_ID = 2
@@ -43,7 +42,9 @@ LEAST_PLACES = 8
 LEAST_SAVING = 0.005
 _BINS = 20
 KNOWN_RUNS = 500_000
-_CUTS = re.compile(f"(?={SETTLED.pattern})")
+KNOWN_CHARACTERS = 64
+#: White space and the other characters up to the next white space.
+_RUNS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,12 +110,13 @@ def expand_range(sequence: np.ndarray, terminals: int, rules: np.ndarray, length
 
 
 @lru_cache(maxsize=2)
-def _load(config: str) -> Tokenizer:
+def _load(config: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """A tokenizer and the ids of the runs it has met; later tasks of a worker use both again."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(config)
+    return Tokenizer.from_str(config), {}
 
 
-def _encoded(tokenizer: Tokenizer, text: str, known: dict[str, list[int]]) -> np.ndarray:
+def _encoded(tokenizer: Tokenizer, text: str, known: dict[str, bytes]) -> np.ndarray:
     """The ids of a text and the end id.
 
     The text is cut where a split match ends in any context, so its runs can be
@@ -123,15 +125,18 @@ def _encoded(tokenizer: Tokenizer, text: str, known: dict[str, list[int]]) -> np
     out, at = [], 0
     while at < len(text):
         cut = settled_after(text, at + PIECE_CHARACTERS, len(text)) if len(text) - at > PIECE_CHARACTERS else len(text)
-        runs = _CUTS.split(text[at:cut])
-        new = [run for run in set(runs) if run not in known]
-        fresh = dict(zip(new, (found.ids for found in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        out.append(np.fromiter(chain.from_iterable(known.get(run) or fresh[run] for run in runs), dtype=np.uint32))
+        runs = _RUNS.findall(text, at, cut)
         if len(known) > KNOWN_RUNS:
             known.clear()
-        known.update((run, ids) for run, ids in fresh.items() if len(run) <= 64)
+        new = list(set(runs).difference(known))
+        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((run, np.array(one.ids, dtype="<u4").tobytes()) for run, one in zip(new, found))
+        out += map(known.__getitem__, runs)
+        for run in new:
+            if len(run) > KNOWN_CHARACTERS:
+                del known[run]
         at = cut
-    return np.concatenate([*out, np.array([END_ID], dtype=np.uint32)])
+    return np.frombuffer(b"".join([*out, END_ID.to_bytes(4, "little")]), dtype="<u4")
 
 
 def write_tokens(documents: DataFrame, folder: str, tokenizer_path: str, shard_ids: int = SHARD_IDS) -> None:
@@ -147,10 +152,9 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_path: str, shard_i
     rows = documents.select("doc_id", "text").repartitionByRange(*place).sortWithinPartitions(*place)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = _load(config.value), TaskContext.get().partitionId()
+        (tokenizer, known), part = _load(config.value), TaskContext.get().partitionId()
         terminals = max(tokenizer.get_vocab_size(), END_ID + 1)
         names, held, size, before = [], [], 0, 0
-        known: dict[str, list[int]] = {}
 
         def shard() -> pa.RecordBatch:
             rules, lengths, sequence = compress(np.concatenate(held), terminals)
