@@ -216,4 +216,5 @@ def read_tokens(spark: SparkSession, folder: str, wanted: list | None = None) ->
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "doc_id", "start", "ids"])
 
     found = shards.select(*COLUMNS).mapInArrow(run, f"part int, doc_id {kind}, start long, ids binary")
-    return found.join(offsets, "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids")
+    # One row per written partition, however many documents there are.
+    return found.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids")
