@@ -17,6 +17,7 @@ of texts, and of some made-up examples of looser forms.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -31,6 +32,7 @@ from crunchtime.llm.words import slices
 KINDS = ("email", "ip", "card", "phone")
 MAX_ATOMS = 20
 TRAINING_ISLANDS = 1_200
+BLOCK_ATOMS = 4_096
 #: Made-up numbers and addresses in looser forms, each with its kind.
 EXAMPLES = (
     ("(555) 010-0199", "phone"), ("555-010-0142", "phone"), ("555.010.0117", "phone"), ("(555)010-0163", "phone"),
@@ -144,30 +146,35 @@ def read_island(text: str, begin: int, end: int) -> Island:
     return Island([a for a, _ in atoms] + [end], first, after, np.array(rows, dtype=float).reshape(-1, width))
 
 
-def decode(island: Island, weights: np.ndarray) -> list[Span]:
-    """The entities of the best segmentation; an atom outside any scores 0."""
-    if not island.first:
-        return []
-    scores = island.features @ weights
-    kinds, best = scores.argmax(axis=1), scores.max(axis=1)
-    n = len(island.edges) - 1
-    total, came = [0.0] + [-np.inf] * n, [(-1, -1)] * (n + 1)
-    by_end: dict[int, list[int]] = {}
-    for c, j in enumerate(island.after):
-        if best[c] > 0:
-            by_end.setdefault(j, []).append(c)
-    for j in range(1, n + 1):
-        total[j], came[j] = total[j - 1], (j - 1, -1)
-        for c in by_end.get(j, ()):
-            if total[island.first[c]] + best[c] > total[j]:
-                total[j], came[j] = total[island.first[c]] + best[c], (island.first[c], c)
+def decode(text: str, begin: int, end: int, weights: np.ndarray, block: int = BLOCK_ATOMS) -> list[Span]:
+    """The entities of an island's best segmentation; an atom outside any scores 0.
+
+    Candidates are read for `block` first atoms at a time, which bounds the memory
+    and changes no result."""
+    edges = array("q", (m.start() for m in _ATOM.finditer(text, begin, end)))
+    n = len(edges)
+    edges.append(end)
+    total, came, kind = array("d", [0.0]) + array("d", [-np.inf]) * n, array("q", [0]) * (n + 1), array("b", [-1]) * (n + 1)
+    for low in range(0, n, block):
+        high = min(n, low + block)
+        island = read_island(text, edges[low], edges[min(n, high + MAX_ATOMS - 1)])
+        scores = island.features @ weights
+        best = scores.max(axis=1)
+        found = [(island.first[c] + low, island.after[c] + low, best[c], scores[c].argmax()) for c in np.flatnonzero(best > 0)]
+        at = 0
+        for i in range(low, high):
+            if total[i] >= total[i + 1]:
+                total[i + 1], came[i + 1], kind[i + 1] = total[i], i, -1
+            while at < len(found) and found[at][0] == i:
+                _, j, score, entity = found[at]
+                if total[i] + score > total[j]:
+                    total[j], came[j], kind[j] = total[i] + score, i, entity
+                at += 1
     spans, j = [], n
     while j > 0:
-        i, c = came[j]
-        if c >= 0:
-            last = island.edges[j]
-            spans.append((island.edges[i], last, KINDS[kinds[c]]))
-        j = i
+        if kind[j] >= 0:
+            spans.append((edges[came[j]], edges[j], KINDS[kind[j]]))
+        j = came[j]
     return spans[::-1]
 
 
@@ -243,7 +250,7 @@ def fit(texts: list[str], epochs: int = 12) -> np.ndarray:
 def find_personal_data(text: str, weights: np.ndarray) -> list[Span]:
     """What the patterns find, and entities of the random field beside it."""
     fixed = find_patterns(text)
-    more = [s for begin, end in islands(text) for s in decode(read_island(text, begin, end), weights)]
+    more = [s for begin, end in islands(text) for s in decode(text, begin, end, weights)]
     return ordered(fixed + [s for s in more if all(s[1] <= f[0] or f[1] <= s[0] for f in fixed)], KINDS)
 
 
