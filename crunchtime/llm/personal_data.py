@@ -38,6 +38,8 @@ EXAMPLES = (
     ("(555) 010-0199", "phone"), ("555-010-0142", "phone"), ("555.010.0117", "phone"), ("(555)010-0163", "phone"),
     ("4111.1111.1111.1111", "card"), ("4012.8888.8888.1881", "card"), ("5500/0000/0000/0004", "card"),
     ("12.5", ""), ("2019-04-11", ""), ("1,250,000", ""), ("4.0", ""), ("10 000", ""), ("3/4", ""), ("1999-2004", ""), ("v2.10.3", ""), ("20 30 40", ""),
+    # Dates with a time, book numbers and order numbers.
+    ("2019-04-11 08", ""), ("2016-10-23 19:45", ""), ("978-1-56619-909-4", ""), ("978-0-13-110362", ""), ("702-1234567-7654321", ""),
 )
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -45,6 +47,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_LAST_FOUR = re.compile(r"(?<![0-9])[0-9]{3}[^0-9][0-9]{4}$")
 _SEED = re.compile(r"[0-9@]")
 _ATOM = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
 
@@ -124,7 +127,7 @@ def _features(span: str, before: str, behind: str) -> list[bool]:
         True, n < 7, 7 <= n < 10, 10 <= n <= 12, n == 13, 14 <= n <= 19, n > 19,
         n > 12 and passes_luhn(digits), span[0] == "+", span[0] == "(", bool(name and "." in host), letters,
         len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts),
-        " " in span, "-" in span, "." in span, "/" in span, "," in span,
+        _LAST_FOUR.search(span) is not None, " " in span, "-" in span, "." in span, "/" in span, "," in span,
         before.isalnum() or before in "+(.@-_%" and before != "", behind.isalnum() or behind in ")@-_" and behind != "",
     ]
 
