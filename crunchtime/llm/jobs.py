@@ -64,11 +64,13 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, tables: str) -> DataFrame:
-    """Personal data in every document; a bounded sample of texts fits the model."""
+    """Personal data in every document; a bounded sample of texts fits the model.
+
+    The counts and the digest cover the usual forms, the spans looser ones too."""
     documents = read_table(spark, tables, "documents")
     sample = labelled_sample(documents, documents.select("doc_id", F.lit(0).alias("use")), "doc_id", "use", rows=3_000)
     weights = personal_data.fit([str(text, "utf-8", "replace") for text, _ in sample])
-    return report(personal_data.scan_documents(documents, weights), personal_data.KINDS)
+    return report(personal_data.scan_documents(documents, weights), personal_data.KINDS, base="patterns")
 
 
 def token_totals(spark: SparkSession, tables: str) -> DataFrame:

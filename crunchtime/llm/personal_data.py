@@ -250,22 +250,30 @@ def fit(texts: list[str], epochs: int = 12) -> np.ndarray:
     return weights
 
 
-def find_personal_data(text: str, weights: np.ndarray) -> list[Span]:
-    """What the patterns find, and entities of the random field beside it."""
-    fixed = find_patterns(text)
+def with_looser_forms(text: str, fixed: list[Span], weights: np.ndarray) -> list[Span]:
+    """What the patterns found, and entities of the random field beside it."""
     more = [s for begin, end in islands(text) for s in decode(text, begin, end, weights)]
     return ordered(fixed + [s for s in more if all(s[1] <= f[0] or f[1] <= s[0] for f in fixed)], KINDS)
 
 
+def find_personal_data(text: str, weights: np.ndarray) -> list[Span]:
+    """Personal data of a text in the usual and in looser forms."""
+    return with_looser_forms(text, find_patterns(text), weights)
+
+
 def scan_documents(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """(doc_id, findings) of every whole text; a null text counts as empty."""
+    """(doc_id, findings, patterns) of every whole text: all spans, and those of
+    the patterns alone; a null text counts as empty."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    column = lambda found: pa.array([[{"kind": k, "start": a, "end": b} for a, b, k in spans] for spans in found], kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                found = [[{"kind": k, "start": a, "end": b} for a, b, k in find_personal_data(str(t or b"", "utf-8", "replace"), weights)] for t in texts]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, kind)], names=["doc_id", "findings"])
+                whole = [str(t or b"", "utf-8", "replace") for t in texts]
+                fixed = [find_patterns(text) for text in whole]
+                found = [with_looser_forms(text, spans, weights) for text, spans in zip(whole, fixed)]
+                yield pa.RecordBatch.from_arrays([part.column(0), column(found), column(fixed)], names=["doc_id", "findings", "patterns"])
 
     own = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {own}, findings {SPANS_TYPE}")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {own}, findings {SPANS_TYPE}, patterns {SPANS_TYPE}")

@@ -33,16 +33,17 @@ def masked(text: str, spans: Iterable[Span]) -> str:
     return "".join([*out, text[at:]])
 
 
-def report(findings: DataFrame, counted: tuple[str, ...]) -> DataFrame:
+def report(findings: DataFrame, counted: tuple[str, ...], base: str = "findings") -> DataFrame:
     """(doc_id, n_<kind>..., base_sha256, spans) from rows of (doc_id, findings).
 
-    The counts and the digest cover the counted kinds, the text of spans all."""
+    The counts and the digest cover the counted kinds of the column `base`, the
+    text of spans all findings."""
     name = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
-    of_kind = lambda kind: F.filter("findings", lambda s: s["kind"] == kind)
-    base = F.filter("findings", lambda s: s["kind"].isin(*counted))
+    of_kind = lambda kind: F.filter(base, lambda s: s["kind"] == kind)
+    digested = F.filter(base, lambda s: s["kind"].isin(*counted))
     return findings.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in counted),
-        F.sha2(F.array_join(F.transform(base, name), ",").cast("binary"), 256).alias("base_sha256"),
+        F.sha2(F.array_join(F.transform(digested, name), ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join(F.transform("findings", name), ",").alias("spans"),
     )
