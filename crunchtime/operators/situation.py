@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crunchtime.config import DEFAULT_CONFIG, ScoringConfig
 from crunchtime.functions import situation as S
+from crunchtime.sources.workspace import written
 
 PLAY_KEY = ["GAME_ID", "EVENTNUM"]
 FILLED_MARGIN = "FILLED_MARGIN"
@@ -150,9 +151,10 @@ def clutch_plays(plays: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG, only: Co
 def dedupe_plays(plays: DataFrame) -> DataFrame:
     """One row per (GAME_ID, EVENTNUM). Copies are identical, so any one is kept.
 
-    Repeated keys are found on the two key columns alone; only their wide rows
-    are shuffled to drop the copies, all other rows pass through."""
-    repeated = plays.groupBy(*PLAY_KEY).agg(F.count(F.lit(1)).alias("_N")).where("_N > 1").drop("_N")
+    Repeated keys are found on the two key columns alone and written first, so
+    that Spark knows how few they are before it plans the joins: while they fit a
+    broadcast, only their wide rows are shuffled, all other rows pass through."""
+    repeated = written(plays.groupBy(*PLAY_KEY).agg(F.count(F.lit(1)).alias("_N")).where("_N > 1").drop("_N"), "repeated-plays")
     same = [plays[c].eqNullSafe(repeated[c]) for c in PLAY_KEY]
     single = plays.join(repeated, same, "left_anti")
     return single.unionByName(plays.join(repeated, same, "left_semi").dropDuplicates(PLAY_KEY))

@@ -5,10 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from crunchtime.operators import situation
 from crunchtime.plans import jobs, scoring
 from crunchtime.plans import reference_sql as R
 from crunchtime.plans.scoring import ClutchScoring
 from crunchtime.sources.tables import read_plays
+from fixtures import play_row, plays_frame
 from support import assert_same_rows, duck, spark_rows, sql_rows
 
 
@@ -54,3 +56,12 @@ def test_skewed_copies_and_hot_player(spark, plays, scratch):
     got = spark_rows(jobs.clutch_season_scores(spark, path))
     assert_same_rows(got, sql_rows(con, R.CLUTCH_SEASON_SCORES_SQL))
     assert_same_rows(spark_rows(jobs.clutch_plays(spark, path)), sql_rows(con, R.CLUTCH_PLAYS_SQL))
+
+
+def test_dropping_few_copies_does_not_shuffle_every_play(spark):
+    """Made-up plays, one of them delivered twice."""
+    plays = plays_frame(spark, [play_row(GAME_ID="G1", EVENTNUM=n) for n in (1, 2, 3, 3)])
+    once = situation.dedupe_plays(plays)
+    assert sorted(r.EVENTNUM for r in once.collect()) == [1, 2, 3]
+    plan = once._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
