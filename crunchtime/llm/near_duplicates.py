@@ -37,6 +37,8 @@ BANDS = 24
 BAND_ROWS = 6
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 400_000
+#: At most this many ids are sent to every task, about 100 MB.
+SENT_IDS = 4_000_000
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -177,8 +179,13 @@ def _verifier(width: int, percent: int) -> Callable:
 
 def _compare(texts: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links inside every (cluster, part) of `placed` (id, cluster,
-    part, pivot, digest)."""
-    rows = texts.join(placed, "id").select("cluster", "part", "id", "pivot", "digest", "text")
+    part, pivot, digest).
+
+    While the ids are few enough to be sent to every task, only the texts that
+    are compared get shuffled; beyond, Spark joins as it sees fit."""
+    ids = stored(placed.select("id").distinct(), "compared")
+    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    rows = texts.join(ids, "id", "left_semi").join(placed, "id").select("cluster", "part", "id", "pivot", "digest", "text")
     dealt = rows.repartition("cluster", "part").sortWithinPartitions("cluster", "part")
     return dealt.mapInArrow(_verifier(width, percent), "a long, b long")
 
