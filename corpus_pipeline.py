@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from crunchtime.llm import byte_bpe, near_duplicates, phrase_index, quality, secret_scan
 from crunchtime.llm.jobs import held_out, tokenizer_file
-from crunchtime.llm.samples import labelled_sample
 from crunchtime.llm.storage import stored
 from crunchtime.sources.tables import read_table
 from crunchtime.sources.workspace import fresh_folder
@@ -25,9 +24,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drops the documents whose quality score lies below the threshold.
 
     Each text is scored where it is read, so no text moves. The model learns
-    from a bounded sample of the labelled documents."""
-    labels = read_table(spark, sf_dir, "labels").where(~held_out())
-    model = quality.fit(labelled_sample(docs, labels, "doc_id", "quality"))
+    from all labelled documents that are not held out."""
+    model = quality.fit_labelled(docs, read_table(spark, sf_dir, "labels").where(~held_out()), "quality")
     return quality.filter_quality(docs, model)
 
 

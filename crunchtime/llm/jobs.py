@@ -46,7 +46,7 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document and whether it passes."""
     documents = read_table(spark, tables, "documents")
-    model = quality.fit(_training(spark, tables, documents, "quality"))
+    model = quality.fit_labelled(documents, read_table(spark, tables, "labels").where(~held_out()), "quality")
     return _judged(quality.score_quality(documents, model), quality.THRESHOLD)
 
 
