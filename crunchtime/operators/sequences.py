@@ -45,7 +45,9 @@ def recurring_sequences(labels: DataFrame, min_games: int = MIN_GAMES, min_share
         size = F.size("SEQUENCE")
         tail = kept.select(*spots, "SEQUENCE", F.slice("SEQUENCE", 2, size - 1).alias("SHARED"))
         head = kept.select("GAME_ID", "PERIOD", (F.col("PLACE") - 1).alias("PLACE"), F.slice("SEQUENCE", 1, size - 1).alias("SHARED"), F.element_at("SEQUENCE", -1).alias("NEXT"))
-        longer = tail.join(head, [*spots, "SHARED"]).select(*spots, F.concat("SEQUENCE", F.array("NEXT")).alias("SEQUENCE"))
+        # Written, these rows take a small part of their room in memory, so by the size
+        # of its files Spark would send a whole side to every task.
+        longer = tail.join(head.hint("merge"), [*spots, "SHARED"]).select(*spots, F.concat("SEQUENCE", F.array("NEXT")).alias("SEQUENCE"))
         standing = written(longer, "sequences")
     whole = found[1] if len(found) > 1 else counts.limit(0)
     for longer in found[2:]:

@@ -10,6 +10,7 @@ from crunchtime.operators import assist_network, game_flow, reconcile, sequences
 from crunchtime.plans import game_flow_sql as S
 from crunchtime.plans import league
 from crunchtime.plans.reference_sql import EXPLODE_LABELS_SQL
+from crunchtime.sources.workspace import written
 from fixtures import play_row, plays_frame
 from support import assert_same_rows, duck, spark_rows, sql_rows
 
@@ -137,3 +138,13 @@ def test_problems_of_games(spark):
         "g": (4, 1, "2 - 3", []), "h": (1, 0, "0 - 4", ["missing_period", "missing_points", "wrong_result"]),
         "none": (0, 0, None, ["no_plays"]), "new": (1, 0, None, ["unlisted", "missing_period"]),
     }
+
+
+def test_sequences_are_not_sent_whole_to_every_task(spark, monkeypatch):
+    """Small files can hold rows that take a hundred times their room in memory."""
+    plans = []
+    monkeypatch.setattr(sequences, "written", lambda df, purpose: plans.append((purpose, df._jdf.queryExecution().executedPlan().toString())) or written(df, purpose))
+    rows = [(f"g{g}", 4, n, label) for g in range(3) for n, label in enumerate("ABC")]
+    assert sequences.recurring_sequences(spark.createDataFrame(rows, "GAME_ID string, PERIOD int, EVENTNUM int, EVENT_TYPE string")).count() == 3
+    longer = [plan for purpose, plan in plans if purpose == "sequences"]
+    assert longer and all("SortMergeJoin" in plan and "Inner, Build" not in plan for plan in longer)
