@@ -8,8 +8,8 @@ chance of winning in a state is the share of plays in that state whose game
 the home side won, shrunk toward the overall home win rate by PRIOR_PLAYS
 pseudo-plays. The number of cells is fixed by these bins (about 5 x 26 x 41 x 4),
 so the table is small whatever the data size and can be broadcast to every
-task; learning it is one grouped count per game and state, joined with the
-final scores, and one grouped sum.
+task; learning it is a join of the plays with the final scores and one grouped
+count.
 """
 
 from __future__ import annotations
@@ -80,14 +80,11 @@ def home_wins(games: DataFrame) -> DataFrame:
 def fit_table(states: DataFrame, games: DataFrame, prior_plays: float = PRIOR_PLAYS) -> DataFrame:
     """The model: one row per state with N_PLAYS, HOME_WINS and HOME_WIN_PROB.
 
-    Plays are first counted per game and state (map-side combined), so the
-    join with final scores carries one row per game and state."""
-    per_game = states.where(F.col("PHASE").isNotNull() & (F.col("TIME_BIN") >= 0)).groupBy("GAME_ID", *STATE).agg(
-        F.count(F.lit(1)).alias("_N")
-    )
-    labelled = per_game.join(home_wins(games), "GAME_ID", "inner")
-    cells = labelled.groupBy(*STATE).agg(
-        F.sum("_N").alias("N_PLAYS"), F.sum(F.col("_N") * F.col("HOME_WIN")).alias("HOME_WINS")
+    The states lie together by game already, so they meet the final scores where
+    they are, and a task counts no more groups than there are states."""
+    timed = states.where(F.col("PHASE").isNotNull() & (F.col("TIME_BIN") >= 0))
+    cells = timed.join(home_wins(games), "GAME_ID", "inner").groupBy(*STATE).agg(
+        F.count(F.lit(1)).alias("N_PLAYS"), F.sum("HOME_WIN").alias("HOME_WINS")
     )
     base = overall_rate(cells)
     prior = F.lit(prior_plays)

@@ -171,3 +171,12 @@ def test_learned_win_chance_added_adds_up_to_the_fitted_weights(spark, tables):
     total = sum(r.LEARNED_WPA for r in added)
     assert total == pytest.approx(sum(r.FITTED_WEIGHT * r.N_LABELS for r in fitted), abs=1e-9)
     assert all(r.PLAYER_ID is not None for r in added)
+
+
+def test_model_counts_by_state_only(spark):
+    """Groups per game and state would grow with the games of a task."""
+    states = spark.createDataFrame([("g", 4, 0, 3, "Home")] * 3 + [("h", 4, 0, 3, "Home")], "GAME_ID string, PHASE int, TIME_BIN int, MARGIN_BIN int, POSSESSION string")
+    games = spark.createDataFrame([("g", 9, 8), ("h", 7, 8)], "GAME_ID string, PTS_HOME int, PTS_AWAY int")
+    table = models.WP.fit_table(states, games)
+    assert [(r.N_PLAYS, r.HOME_WINS) for r in table.collect()] == [(4, 3)]
+    assert "Aggregate(keys=[GAME_ID" not in table._jdf.queryExecution().executedPlan().toString()
