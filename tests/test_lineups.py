@@ -9,6 +9,7 @@ from crunchtime.operators import lineups, plus_minus
 from crunchtime.operators.least_squares import solve_normal_equations
 from crunchtime.plans import lineups as jobs
 from crunchtime.plans import lineups_sql
+from crunchtime.sources.workspace import written
 from fixtures import play_row, plays_frame
 from support import assert_same_rows, duck, spark_rows, sql_rows
 
@@ -146,3 +147,18 @@ def test_empty_tables_give_no_rows(spark):
     on_court = lineups.players_on_court(plays, players)
     assert on_court.count() == lineups.uneven_periods(on_court).count() == 0
     assert plus_minus.adjusted_plus_minus(plays, games, players, on_court).count() == 0
+
+
+def test_a_stretch_counts_once_however_often_others_change(spark, monkeypatch):
+    """Player 1 stays while players 2 and 3 take turns."""
+    kept = []
+    monkeypatch.setattr(plus_minus, "written", lambda df, purpose: kept.append(written(df, purpose)) or kept[-1])
+    rows = [play(1, 1, (1, HOME))]
+    for n in range(2, 22, 2):
+        rows += [play(n, 8, (2 + n // 2 % 2, HOME), (3 - n // 2 % 2, HOME)), play(n + 1, 1, (1, HOME))]
+    games = spark.createDataFrame([("g", HOME, AWAY)], "GAME_ID string, HOME_TEAM_ID long, VISITOR_TEAM_ID long")
+    plays, players = plays_frame(spark, rows), listed(spark, 1, 2, 3)
+    found = plus_minus.adjusted_plus_minus(plays, games, players, lineups.players_on_court(plays, players)).collect()
+    assert {r.PLAYER_ID: r.N_PLAYS for r in found} == {1: 11, 2: 5, 3: 6}
+    terms = [e.TERM for r in kept[0].select("COURT").collect() for e in r.COURT]
+    assert terms.count("1") == 1
